@@ -56,7 +56,7 @@ def date_ordinal(date: Column) -> Column:
 def parse_strict_date(text: Column) -> Column:
     """Parse a 'YYYY-MM-DD' string (after trimming); anything else is NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_naive_timestamp(text: Column) -> Column:
