@@ -44,12 +44,14 @@ def event_deltas(events: DataFrame, order: Column | None = None) -> DataFrame:
 
 def fold_deltas(deltas: DataFrame) -> DataFrame:
     """Combine per-batch deltas (same columns as ``event_deltas``) into one per key."""
+    stamp = [F.max("stamp").alias("stamp")] if "stamp" in deltas.columns else []
     return deltas.groupBy(*ACTUALS_KEY).agg(
         F.sum("qty").alias("qty"),
         F.max_by("revenue", "revenue_at").alias("revenue"),
         F.max("revenue_at").alias("revenue_at"),
         F.min_by("promotion", "first_at").alias("promotion"),
         F.min("first_at").alias("first_at"),
+        *stamp,
     )
 
 
@@ -64,7 +66,7 @@ def apply_deltas(actuals: DataFrame, deltas: DataFrame, stamp: Column, touched_o
     cur = actuals.select(
         "actual_id", "tenant_id", *ACTUALS_KEY, "quantity_sold", "revenue", "is_promotion", "ingested_at"
     )
-    how = "inner" if touched_only else "full"
+    how = "right" if touched_only else "full"
     j = cur.alias("a").join(deltas.alias("d"), list(ACTUALS_KEY), how)
     touched = F.col("d.qty").isNotNull() | F.col("d.first_at").isNotNull()
     exists = F.col("a.actual_id").isNotNull()
