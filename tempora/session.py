@@ -30,3 +30,44 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never shared with another run."""
     return f"{shared_root(spark)}/{RUNS_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Grouped Pandas UDFs run functions of this package in worker processes;
+    when the package was not installed on the executors, a zip of it is
+    written once per session under the shared folder and added to the
+    workers' path.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    import io
+    import os
+    import zipfile
+
+    import tempora
+
+    pkg_dir = os.path.dirname(os.path.abspath(tempora.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{shared_root(spark)}/{RUNS_FOLDER}/package-{uuid.uuid4().hex[:12]}/tempora.zip"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(conf).create(path)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
