@@ -68,17 +68,31 @@ def _long(labeled: DataFrame, features: tuple[str, ...], keys: tuple[str, ...] =
     )
 
 
+def _value_counts(values: DataFrame, by: list[str]) -> DataFrame:
+    return values.groupBy(*by, "value").agg(
+        F.count(F.when(F.col("window") == "reference", 1)).alias("n_ref"),
+        F.count(F.when(F.col("window") == "current", 1)).alias("n_cur"),
+    )
+
+
+def _gaps(cdf: DataFrame, by: list[str]) -> DataFrame:
+    gap = F.abs(F.col("f_ref") - F.col("f_cur"))
+    return cdf.groupBy(*by).agg(
+        F.max(gap).alias("ks_statistic"),
+        F.sum(F.coalesce(gap * F.col("step"), F.lit(0.0))).alias("wasserstein"),
+    )
+
+
 def distribution_distances(values: DataFrame, by: list[str]) -> DataFrame:
-    """KS statistic and Wasserstein-1 distance per group from distinct-value counts.
+    """KS statistic and Wasserstein-1 distance per small group (e.g. a series' windows).
 
     ``values`` has ``by`` columns, ``window`` and ``value``.  Counts per
     distinct value are accumulated along the values; the gap of the two
     empirical CDFs gives KS, its integral between consecutive values W1.
+    Each group's distinct values meet in one window partition, so use this
+    only where a group is bounded (one series over the two windows).
     """
-    counts = values.groupBy(*by, "value").agg(
-        F.count(F.when(F.col("window") == "reference", 1)).alias("n_ref"),
-        F.count(F.when(F.col("window") == "current", 1)).alias("n_cur"),
-    )
+    counts = _value_counts(values, by)
     ordered = Window.partitionBy(*by).orderBy("value")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
@@ -89,18 +103,61 @@ def distribution_distances(values: DataFrame, by: list[str]) -> DataFrame:
         F.try_divide(F.sum("n_cur").over(running), F.sum("n_cur").over(whole)).alias("f_cur"),
         (F.lead("value").over(ordered) - F.col("value")).alias("step"),
     )
-    gap = F.abs(F.col("f_ref") - F.col("f_cur"))
-    return cdf.groupBy(*by).agg(
-        F.max(gap).alias("ks_statistic"),
-        F.sum(F.coalesce(gap * F.col("step"), F.lit(0.0))).alias("wasserstein"),
+    return _gaps(cdf, by)
+
+
+def distribution_distances_ranged(values: DataFrame, by: list[str], chunks: int | None = None) -> DataFrame:
+    """As ``distribution_distances`` for large groups (a whole feature across the panel).
+
+    Distinct values are cut into chunks at approximate quantiles (one small
+    aggregate per group); running counts are taken inside each chunk and
+    shifted by the totals of all earlier chunks, which come from a small
+    table of one row per (group, chunk).  No group's values have to fit in
+    one task, and the chunking is a deterministic function of the data.
+    """
+    spark = values.sparkSession
+    chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = _value_counts(values, by)
+    probs = [i / chunks for i in range(1, chunks)]
+    cuts = counts.groupBy(*by).agg(F.percentile_approx("value", probs, 10_000).alias("_cuts"))
+    # One row per group: a size-bounded broadcast.
+    ranged = counts.join(F.broadcast(cuts), by).withColumn(
+        "_chunk", F.size(F.filter("_cuts", lambda c: c < F.col("value")))
+    ).drop("_cuts")
+    per_chunk = ranged.groupBy(*by, "_chunk").agg(
+        F.sum("n_ref").alias("_cr"), F.sum("n_cur").alias("_cc"), F.min("value").alias("_first")
+    )
+    order = Window.partitionBy(*by).orderBy("_chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = per_chunk.select(
+        *by,
+        "_chunk",
+        F.coalesce(F.sum("_cr").over(before), F.lit(0)).alias("_off_r"),
+        F.coalesce(F.sum("_cc").over(before), F.lit(0)).alias("_off_c"),
+        F.sum("_cr").over(whole).alias("_tot_r"),
+        F.sum("_cc").over(whole).alias("_tot_c"),
+        F.lead("_first").over(order).alias("_next_first"),
+    )
+    inner = Window.partitionBy(*by, "_chunk").orderBy("value")
+    running = inner.rowsBetween(Window.unboundedPreceding, 0)
+    # One row per (group, chunk): bounded by the number of chunks.
+    joined = ranged.join(F.broadcast(offsets), [*by, "_chunk"])
+    nxt = F.coalesce(F.lead("value").over(inner), F.col("_next_first"))
+    cdf = joined.select(
+        *by,
+        F.try_divide(F.sum("n_ref").over(running) + F.col("_off_r"), F.col("_tot_r")).alias("f_ref"),
+        F.try_divide(F.sum("n_cur").over(running) + F.col("_off_c"), F.col("_tot_c")).alias("f_cur"),
+        (nxt - F.col("value")).alias("step"),
     )
+    return _gaps(cdf, by)
 
 
 def numeric_drift(labeled: DataFrame, features=NUMERIC_FEATURES) -> DataFrame:
     """KS statistic and p-value, and Wasserstein-1 / baseline std, per numeric feature."""
     spark = labeled.sparkSession
     values = _long(labeled, tuple(features))
-    dist = distribution_distances(values, ["feature_name"])
+    dist = distribution_distances_ranged(values, ["feature_name"])
     sizes = values.groupBy("feature_name").agg(
         F.count(F.when(F.col("window") == "reference", 1)).alias("n_reference"),
         F.count(F.when(F.col("window") == "current", 1)).alias("n_current"),

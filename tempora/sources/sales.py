@@ -4,10 +4,10 @@ The landed file carries text dates, repeated rows, NaN measures and
 occasional conflicting rows for one (product, store, date).  ``validate``
 splits it into clean per-series daily rows and a quarantine with a reason.
 
-The input is hash-partitioned once by the series key; the duplicate checks
-(windows on product, store and date) and every later feature window on
-(product, store) reuse that partitioning, so the whole feature job has a
-single shuffle.
+Exact copies are removed by a hash aggregate (partial aggregation collapses
+them before the shuffle).  The distinct rows are then hash-partitioned once
+by the series key; the conflict check (a window on product, store and date)
+and every later feature window on (product, store) reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -69,20 +69,16 @@ def validate_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = [F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in MEASURES else F.col(c)
             for c in raw.columns]
-    rows = (
-        raw.select(*cols)
-        .repartition(*SERIES_KEYS)
-        .withColumn("date", parse_strict_date(F.col("sale_date")))
-    )
+    # Identity is over all raw columns, the date text included.  Copies are
+    # collapsed by a hash aggregate, which combines them map-side, so even a
+    # group of copies holding a large share of the file never meets in one task.
+    distinct = raw.select(*cols).dropDuplicates().withColumn("date", parse_strict_date(F.col("sale_date")))
+    # After de-duplication a (series, date) holds only its few distinct variants.
     day = Window.partitionBy(*SERIES_KEYS, "date")
-    # Identity is over all raw columns, the date text included.
-    payload = F.struct(*[F.col(c) for c in raw.columns if c not in SERIES_KEYS])
-    judged = rows.withColumn("_variants", F.size(F.collect_set(payload).over(day))).withColumn(
-        "_copy", F.row_number().over(day.orderBy(*[F.col(c).asc_nulls_first() for c in raw.columns]))
-    )
+    judged = distinct.repartition(*SERIES_KEYS).withColumn("_variants", F.count(F.lit(1)).over(day))
     bad_date = F.col("date").isNull()
     conflict = F.col("_variants") > 1
-    clean = judged.filter(~bad_date & ~conflict & (F.col("_copy") == 1)).select(*CLEAN_COLUMNS)
+    clean = judged.filter(~bad_date & ~conflict).select(*CLEAN_COLUMNS)
     quarantine = judged.filter(bad_date | conflict).withColumn(
         "reason", F.when(bad_date, F.lit("bad_date")).otherwise(F.lit("conflicting_duplicate"))
     )
