@@ -1,0 +1,346 @@
+"""Convolutional-recurrent sequence network trained data-parallel on Spark.
+
+Network: two same-padded 1-D convolutions with ReLU (64 and 128 channels,
+kernel 3) over the look-back window, two stacked LSTM layers (128 units),
+dropout on the last hidden state and a linear head.  Loss is mean squared
+error, optimised with Adam.
+
+Training is parameter mixing (Zinkevich et al., "Parallelized Stochastic
+Gradient Descent", 2010): every epoch each Spark partition runs one local
+pass of mini-batch Adam from the broadcast weights over its shard, and the
+driver averages the returned weights and optimiser moments, weighted by
+rows.  Validation loss decides the learning-rate halving, early stopping
+and which weights are kept.  Only the weights (one small vector per
+partition) travel to the driver; the windows stay on the executors.
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tempora.config import SERIES_KEYS, SequenceConfig
+from tempora.session import ship_package
+
+
+# ----------------------------------------------------------------------------
+# NumPy network
+# ----------------------------------------------------------------------------
+
+
+def init_params(n_features: int, cfg: SequenceConfig = SequenceConfig(), seed: int = 42) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    c1, c2 = cfg.conv_channels
+    h = cfg.lstm_hidden
+    k = cfg.kernel
+
+    def glorot(fan_in, fan_out, shape):
+        lim = np.sqrt(6.0 / (fan_in + fan_out))
+        return rng.uniform(-lim, lim, size=shape)
+
+    p = {
+        "conv1_w": glorot(k * n_features, c1, (k * n_features, c1)),
+        "conv1_b": np.zeros(c1),
+        "conv2_w": glorot(k * c1, c2, (k * c1, c2)),
+        "conv2_b": np.zeros(c2),
+    }
+    d = c2
+    for layer in range(cfg.lstm_layers):
+        p[f"lstm{layer}_wx"] = glorot(d, 4 * h, (d, 4 * h))
+        p[f"lstm{layer}_wh"] = glorot(h, 4 * h, (h, 4 * h))
+        b = np.zeros(4 * h)
+        b[h : 2 * h] = 1.0  # forget-gate bias
+        p[f"lstm{layer}_b"] = b
+        d = h
+    p["head_w"] = glorot(h, 1, (h,))
+    p["head_b"] = np.zeros(1)
+    return p
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _conv_forward(x, w, b, k):
+    bsz, t, cin = x.shape
+    pad = k // 2
+    xp = np.pad(x, ((0, 0), (pad, pad), (0, 0)))
+    cols = np.concatenate([xp[:, i : i + t, :] for i in range(k)], axis=2)
+    return cols @ w + b, cols
+
+
+def _conv_backward(dout, cols, w, k, cin):
+    bsz, t, _ = dout.shape
+    dw = cols.reshape(-1, cols.shape[2]).T @ dout.reshape(-1, dout.shape[2])
+    db = dout.sum(axis=(0, 1))
+    dcols = dout @ w.T
+    pad = k // 2
+    dxp = np.zeros((bsz, t + 2 * pad, cin))
+    for i in range(k):
+        dxp[:, i : i + t, :] += dcols[:, :, i * cin : (i + 1) * cin]
+    return dxp[:, pad : pad + t, :], dw, db
+
+
+def _lstm_forward(x, wx, wh, b):
+    bsz, t, _ = x.shape
+    h_dim = wh.shape[0]
+    xw = (x.reshape(bsz * t, -1) @ wx).reshape(bsz, t, 4 * h_dim) + b
+    h = np.zeros((bsz, h_dim))
+    c = np.zeros((bsz, h_dim))
+    hs, cache = [], []
+    for step in range(t):
+        z = xw[:, step] + h @ wh
+        i = _sigmoid(z[:, :h_dim])
+        f = _sigmoid(z[:, h_dim : 2 * h_dim])
+        g = np.tanh(z[:, 2 * h_dim : 3 * h_dim])
+        o = _sigmoid(z[:, 3 * h_dim :])
+        c_prev, h_prev = c, h
+        c = f * c + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        cache.append((i, f, g, o, c_prev, h_prev, tc))
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def _lstm_backward(dhs, x, cache, wx, wh):
+    bsz, t, _ = dhs.shape
+    h_dim = wh.shape[0]
+    dwx = np.zeros_like(wx)
+    dwh = np.zeros_like(wh)
+    db = np.zeros(4 * h_dim)
+    dz_all = np.zeros((bsz, t, 4 * h_dim))
+    dh_next = np.zeros((bsz, h_dim))
+    dc_next = np.zeros((bsz, h_dim))
+    for step in range(t - 1, -1, -1):
+        i, f, g, o, c_prev, h_prev, tc = cache[step]
+        dh = dhs[:, step] + dh_next
+        do = dh * tc
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        di, dg, df = dc * g, dc * i, dc * c_prev
+        dc_next = dc * f
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+        dz_all[:, step] = dz
+        dwh += h_prev.T @ dz
+        dh_next = dz @ wh.T
+    dwx = x.reshape(bsz * t, -1).T @ dz_all.reshape(bsz * t, -1)
+    db = dz_all.sum(axis=(0, 1))
+    dx = (dz_all.reshape(bsz * t, -1) @ wx.T).reshape(x.shape)
+    return dx, dwx, dwh, db
+
+
+def forward(p: dict, x: np.ndarray, cfg: SequenceConfig, train: bool = False, rng=None):
+    """Predictions for windows ``x`` (batch, steps, features) and the cache for backward."""
+    k = cfg.kernel
+    a1, cols1 = _conv_forward(x, p["conv1_w"], p["conv1_b"], k)
+    r1 = np.maximum(a1, 0.0)
+    a2, cols2 = _conv_forward(r1, p["conv2_w"], p["conv2_b"], k)
+    r2 = np.maximum(a2, 0.0)
+    seq, caches, inputs = r2, [], []
+    for layer in range(cfg.lstm_layers):
+        inputs.append(seq)
+        seq, cache = _lstm_forward(seq, p[f"lstm{layer}_wx"], p[f"lstm{layer}_wh"], p[f"lstm{layer}_b"])
+        caches.append(cache)
+    last = seq[:, -1]
+    mask = None
+    if train and cfg.dropout > 0:
+        mask = (rng.random(last.shape) >= cfg.dropout) / (1.0 - cfg.dropout)
+        last = last * mask
+    y = last @ p["head_w"] + p["head_b"][0]
+    return y, (x, a1, cols1, r1, a2, cols2, seq, caches, inputs, last, mask)
+
+
+def backward(p: dict, cache, dy: np.ndarray, cfg: SequenceConfig) -> dict[str, np.ndarray]:
+    x, a1, cols1, r1, a2, cols2, seq, caches, inputs, last, mask = cache
+    grads = {"head_w": last.T @ dy, "head_b": np.array([dy.sum()])}
+    dlast = np.outer(dy, p["head_w"])
+    if mask is not None:
+        dlast = dlast * mask
+    dseq = np.zeros_like(seq)
+    dseq[:, -1] = dlast
+    for layer in range(cfg.lstm_layers - 1, -1, -1):
+        dseq, dwx, dwh, db = _lstm_backward(dseq, inputs[layer], caches[layer], p[f"lstm{layer}_wx"], p[f"lstm{layer}_wh"])
+        grads[f"lstm{layer}_wx"], grads[f"lstm{layer}_wh"], grads[f"lstm{layer}_b"] = dwx, dwh, db
+    da2 = dseq * (a2 > 0)
+    dr1, grads["conv2_w"], grads["conv2_b"] = _conv_backward(da2, cols2, p["conv2_w"], cfg.kernel, r1.shape[2])
+    da1 = dr1 * (a1 > 0)
+    _, grads["conv1_w"], grads["conv1_b"] = _conv_backward(da1, cols1, p["conv1_w"], cfg.kernel, x.shape[2])
+    return grads
+
+
+def loss_and_grads(p: dict, x: np.ndarray, y: np.ndarray, cfg: SequenceConfig, train: bool = True, rng=None):
+    pred, cache = forward(p, x, cfg, train=train, rng=rng)
+    err = pred - y
+    dy = 2.0 * err / len(y)
+    return float(np.mean(err * err)), backward(p, cache, dy, cfg)
+
+
+def adam_step(p, grads, m, v, step, lr, b1=0.9, b2=0.999, eps=1e-8):
+    for name in p:
+        m[name] = b1 * m[name] + (1 - b1) * grads[name]
+        v[name] = b2 * v[name] + (1 - b2) * grads[name] ** 2
+        mh = m[name] / (1 - b1**step)
+        vh = v[name] / (1 - b2**step)
+        p[name] = p[name] - lr * mh / (np.sqrt(vh) + eps)
+
+
+def pack(arrays: dict[str, np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **arrays)
+    return buf.getvalue()
+
+
+def unpack(blob: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(blob)) as z:
+        return {k: z[k] for k in z.files}
+
+
+def windows_to_array(col: pd.Series, length: int, n_features: int) -> np.ndarray:
+    """Pad each window at the front to ``length`` steps."""
+    out = np.zeros((len(col), length, n_features))
+    for i, w in enumerate(col):
+        steps = np.stack([np.asarray(s, dtype=float) for s in w]) if len(w) else np.zeros((0, n_features))
+        out[i, length - len(steps) :] = steps[-length:]
+    return out
+
+
+# ----------------------------------------------------------------------------
+# Spark training loop
+# ----------------------------------------------------------------------------
+
+
+def _epoch_fn(state_blob: bytes, lr: float, epoch: int, length: int, n_features: int, cfg: SequenceConfig):
+    def run(batches):
+        state = unpack(state_blob)
+        params = {k[2:]: v for k, v in state.items() if k.startswith("p_")}
+        m = {k[2:]: v for k, v in state.items() if k.startswith("m_")}
+        v = {k[2:]: vv for k, vv in state.items() if k.startswith("v_")}
+        step = int(state["step"][0])
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        x = windows_to_array(pdf["window"], length, n_features)
+        y = pdf["label"].to_numpy(dtype=float)
+        seed = (epoch * 1_000_003 + int(pdf["_part"].iloc[0])) % (2**32)
+        rng = np.random.default_rng(seed)
+        order = rng.permutation(len(y))
+        for start in range(0, len(y), cfg.batch_size):
+            idx = order[start : start + cfg.batch_size]
+            _, grads = loss_and_grads(params, x[idx], y[idx], cfg, train=True, rng=rng)
+            step += 1
+            adam_step(params, grads, m, v, step, lr)
+        out = {f"p_{k}": a for k, a in params.items()}
+        out.update({f"m_{k}": a for k, a in m.items()})
+        out.update({f"v_{k}": a for k, a in v.items()})
+        out["step"] = np.array([step])
+        yield pd.DataFrame({"n": [len(y)], "blob": [pack(out)]})
+
+    return run
+
+
+def _eval_fn(params_blob: bytes, length: int, n_features: int, cfg: SequenceConfig):
+    def run(batches):
+        params = unpack(params_blob)
+        sse, n = 0.0, 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = windows_to_array(pdf["window"], length, n_features)
+            pred, _ = forward(params, x, cfg)
+            sse += float(np.sum((pred - pdf["label"].to_numpy(dtype=float)) ** 2))
+            n += len(pdf)
+        yield pd.DataFrame({"sse": [sse], "n": [n]})
+
+    return run
+
+
+def _predict_fn(params_blob: bytes, length: int, n_features: int, cfg: SequenceConfig, keys):
+    def run(batches):
+        params = unpack(params_blob)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = windows_to_array(pdf["window"], length, n_features)
+            pred, _ = forward(params, x, cfg)
+            out = pdf[[*keys, "date", "target"]].copy()
+            out["prediction"] = pred * pdf["scale"].to_numpy(dtype=float)
+            yield out
+
+    return run
+
+
+def fit_sequence_network(
+    train: DataFrame, val: DataFrame, n_features: int, cfg: SequenceConfig = SequenceConfig(), shards: int | None = None
+) -> tuple[dict[str, np.ndarray], list[tuple[int, float, float]]]:
+    """Data-parallel training; returns the best weights and (epoch, lr, val loss) history.
+
+    ``train`` and ``val`` hold ``window`` (array<array<double>>) and ``label``.
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    shards = shards or spark.sparkContext.defaultParallelism
+    train = train.select("window", "label").repartition(shards).withColumn("_part", F.spark_partition_id())
+    val = val.select("window", "label")
+    params = init_params(n_features, cfg)
+    m = {k: np.zeros_like(a) for k, a in params.items()}
+    v = {k: np.zeros_like(a) for k, a in params.items()}
+    step = 0
+    lr = cfg.learning_rate
+    best, best_loss, since_best, since_lr = None, float("inf"), 0, 0
+    history = []
+    for epoch in range(cfg.max_epochs):
+        state = {f"p_{k}": a for k, a in params.items()}
+        state.update({f"m_{k}": a for k, a in m.items()})
+        state.update({f"v_{k}": a for k, a in v.items()})
+        state["step"] = np.array([step])
+        results = train.mapInPandas(
+            _epoch_fn(pack(state), lr, epoch, cfg.length, n_features, cfg), "n long, blob binary"
+        ).collect()
+        total = sum(r.n for r in results)
+        if total == 0:
+            break
+        merged: dict[str, np.ndarray] = {}
+        for r in results:
+            part = unpack(r.blob)
+            for name, arr in part.items():
+                merged[name] = merged.get(name, 0) + arr * (r.n / total)
+        params = {k[2:]: a for k, a in merged.items() if k.startswith("p_")}
+        m = {k[2:]: a for k, a in merged.items() if k.startswith("m_")}
+        v = {k[2:]: a for k, a in merged.items() if k.startswith("v_")}
+        step = int(round(float(merged["step"][0])))
+        ev = val.mapInPandas(_eval_fn(pack(params), cfg.length, n_features, cfg), "sse double, n long").collect()
+        n_val = sum(r.n for r in ev)
+        val_loss = sum(r.sse for r in ev) / n_val if n_val else float("nan")
+        history.append((epoch, lr, val_loss))
+        if n_val == 0:
+            best = params
+            continue
+        if val_loss < best_loss - 1e-12:
+            best, best_loss, since_best, since_lr = {k: a.copy() for k, a in params.items()}, val_loss, 0, 0
+        else:
+            since_best += 1
+            since_lr += 1
+            if since_lr >= cfg.lr_patience:
+                lr, since_lr = lr * 0.5, 0
+            if since_best >= cfg.stop_patience:
+                break
+    return (best if best is not None else params), history
+
+
+def predict_sequence_network(rows: DataFrame, params: dict, n_features: int, cfg: SequenceConfig = SequenceConfig(), keys=SERIES_KEYS) -> DataFrame:
+    """Predictions (scaled back by ``scale``) for rows with ``window``, ``scale`` and ``target``."""
+    ship_package(rows.sparkSession)
+    keys = list(keys)
+    schema = T.StructType(
+        [rows.schema[k] for k in keys]
+        + [T.StructField("date", T.DateType()), T.StructField("target", T.DoubleType()), T.StructField("prediction", T.DoubleType())]
+    )
+    return rows.select(*keys, "date", "target", "scale", "window").mapInPandas(
+        _predict_fn(pack(params), cfg.length, n_features, cfg, keys), schema
+    )
