@@ -222,11 +222,11 @@ def register_models(registry: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
     key = ["model_name", "model_version"]
     counted = batch.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     existing = registry.select(*key).distinct().withColumn("_exists", F.lit(True))
-    judged = counted.join(existing, key, "left")
-    refused = judged.filter(F.col("_exists") | (F.col("_n") > 1)).withColumn(
+    marked = counted.join(existing, key, "left")
+    refused = marked.filter(F.col("_exists") | (F.col("_n") > 1)).withColumn(
         "reason", F.when(F.col("_exists"), F.lit("exists")).otherwise(F.lit("duplicate_in_batch"))
     )
-    accepted = judged.filter(F.col("_exists").isNull() & (F.col("_n") == 1)).drop("_n", "_exists")
+    accepted = marked.filter(F.col("_exists").isNull() & (F.col("_n") == 1)).drop("_n", "_exists")
     # One scalar: the largest id in use.  New ids continue above it.
     base = registry.agg(F.coalesce(F.max("model_id"), F.lit(0))).first()[0]
     numbered = global_positions(accepted, [F.col("model_name"), F.col("model_version")], "_pos")

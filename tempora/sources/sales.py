@@ -75,11 +75,11 @@ def validate_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = raw.select(*cols).dropDuplicates().withColumn("date", parse_strict_date(F.col("sale_date")))
     # After de-duplication a (series, date) holds only its few distinct variants.
     day = Window.partitionBy(*SERIES_KEYS, "date")
-    judged = distinct.repartition(*SERIES_KEYS).withColumn("_variants", F.count(F.lit(1)).over(day))
+    marked = distinct.repartition(*SERIES_KEYS).withColumn("_variants", F.count(F.lit(1)).over(day))
     bad_date = F.col("date").isNull()
     conflict = F.col("_variants") > 1
-    clean = judged.filter(~bad_date & ~conflict).select(*CLEAN_COLUMNS)
-    quarantine = judged.filter(bad_date | conflict).withColumn(
+    clean = marked.filter(~bad_date & ~conflict).select(*CLEAN_COLUMNS)
+    quarantine = marked.filter(bad_date | conflict).withColumn(
         "reason", F.when(bad_date, F.lit("bad_date")).otherwise(F.lit("conflicting_duplicate"))
     )
     quarantine = quarantine.select(*raw.columns, "reason")
