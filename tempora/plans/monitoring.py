@@ -52,7 +52,20 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows for detected drift; appended to an alerts table with created_at."""
     alerts = drift.drift_alerts(drift_report(spark, data_dir))
     run = new_run_dir(spark, "drift_alerts")
-    alerts.withColumn("created_at", F.current_timestamp()).write.parquet(f"{run}/alerts")
+    new_rows = alerts.select(
+        F.xxhash64(F.lit(MONITORED_MODEL_ID), F.lit(str(AS_OF)), "feature_name").alias("alert_id"),
+        F.lit("default").alias("tenant_id"),
+        F.lit(MONITORED_MODEL_ID).cast("long").alias("model_id"),
+        "alert_type",
+        "severity",
+        "message",
+        "metric_details",
+        "acknowledged",
+        F.current_timestamp().alias("created_at"),
+    )
+    read_table(spark, data_dir, "alerts").unionByName(new_rows, allowMissingColumns=True).write.parquet(
+        f"{run}/alerts"
+    )
     return alerts
 
 
@@ -85,11 +98,24 @@ def drift_check(
     labeled.unpersist()
     checked_at = utc_timestamp_lit(dt.datetime.combine(as_of, dt.time()))
     run = new_run_dir(spark, "drift_check")
-    drift.drift_rows(report, model_id, as_of, checked_at, cfg).write.parquet(f"{run}/drift_metrics")
-    alerts = drift.drift_alerts(report, cfg)
-    alerts.withColumn("model_id", F.lit(model_id).cast("long")).withColumn(
-        "created_at", checked_at
-    ).write.parquet(f"{run}/alerts")
+    new_drift = drift.drift_rows(report, model_id, as_of, checked_at, cfg).withColumn("created_at", checked_at)
+    read_table(spark, data_dir, "drift_metrics").unionByName(new_drift, allowMissingColumns=True).write.parquet(
+        f"{run}/drift_metrics"
+    )
+    new_alerts = drift.drift_alerts(report, cfg).select(
+        F.xxhash64(F.lit(model_id), F.lit(str(as_of)), "feature_name").alias("alert_id"),
+        F.lit("default").alias("tenant_id"),
+        F.lit(model_id).cast("long").alias("model_id"),
+        "alert_type",
+        "severity",
+        "message",
+        "metric_details",
+        "acknowledged",
+        checked_at.alias("created_at"),
+    )
+    read_table(spark, data_dir, "alerts").unionByName(new_alerts, allowMissingColumns=True).write.parquet(
+        f"{run}/alerts"
+    )
     severity = F.when(F.col("drift_detected"), F.when(
         F.col("drift_score") > F.lit(cfg.high_severity_score), F.lit("HIGH")
     ).otherwise(F.lit("MEDIUM")))

@@ -107,15 +107,19 @@ def refresh_rollups(spark: SparkSession, state: SalesIngestState, batch_deltas:
     Touched partitions are one per month of bucket starts, so their list is
     bounded by the time span and is broadcast for the semi-join.
     """
-    actuals = current_actuals(spark, state, batch_id)
-    for grain in GRAINS:
-        touched = batch_deltas.select(_part(F.col("date"), grain).alias("_p")).distinct()
-        rows = actuals.withColumn("_p", _part(F.col("date"), grain)).join(
-            F.broadcast(touched), "_p", "left_semi"
-        ).drop("_p")
-        _partitioned(R.rollup(rows, grain)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("part").parquet(state.rollup(grain))
+    # The folded table of record feeds all three grains; keep it for the batch.
+    actuals = current_actuals(spark, state, batch_id).persist()
+    try:
+        for grain in GRAINS:
+            touched = batch_deltas.select(_part(F.col("date"), grain).alias("_p")).distinct()
+            rows = actuals.withColumn("_p", _part(F.col("date"), grain)).join(
+                F.broadcast(touched), "_p", "left_semi"
+            ).drop("_p")
+            _partitioned(R.rollup(rows, grain)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("part").parquet(state.rollup(grain))
+    finally:
+        actuals.unpersist()
 
 
 class IngestBatch:
