@@ -32,6 +32,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{RUNS_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+SPREAD = "_spread"
+
+
+def spread_groups(df, keys):
+    """Hash-partition rows by a hash of ``keys`` into at least the cluster's parallelism.
+
+    Per-group model fits cost CPU per series, not per byte; adaptive
+    execution would coalesce a small input into a few tasks and fit every
+    series in sequence.  An explicit partition count is kept as given.  The
+    partitioning column ``_spread`` is a function of the keys, so grouping by
+    ``(*keys, "_spread")`` forms the same groups and reuses this partitioning;
+    an input already partitioned by the keys does not make it redundant.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.withColumn(SPREAD, F.xxhash64(*keys)).repartition(n, SPREAD)
+
+
 _shipped: set[str] = set()
 
 
@@ -43,6 +63,11 @@ def ship_package(spark: SparkSession) -> None:
     written once per session under the shared folder and added to the
     workers' path.
     """
+    # Spark already runs one task per core; a multi-threaded BLAS inside every
+    # Python worker would oversubscribe the cores.  Workers of UDFs created
+    # from here on get one BLAS thread each (unless the cluster sets it).
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        spark.sparkContext.environment.setdefault(var, "1")
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
