@@ -70,6 +70,28 @@ SELECT c.region AS area_code, COALESCE(g.area_name, c.region) AS area_name, roun
 FROM c JOIN a USING (region) CROSS JOIN o LEFT JOIN grid_areas g ON g.area_code = c.region
 """
 
+FORECAST_LOAD_SQL = f"""
+WITH n AS ({NORMALIZE_LOAD_SQL}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY region ORDER BY timestamp DESC) AS rd,
+             COUNT(*) OVER (PARTITION BY region) AS cnt FROM n),
+t AS (SELECT *, CAST(least(cnt, 720) - rd AS DOUBLE) AS x FROM r WHERE rd <= 720),
+s AS (SELECT region, regr_slope(demand_mw, x) AS slope, regr_intercept(demand_mw, x) AS icpt,
+             arg_max(demand_mw, timestamp) AS last_mw, MAX(timestamp) AS last_ts
+      FROM t GROUP BY region HAVING COUNT(*) >= 2),
+res AS (SELECT t.region, sqrt(avg(power(t.demand_mw - (s.icpt + s.slope * t.x), 2))) AS sd
+        FROM t JOIN s USING (region) GROUP BY t.region),
+hm AS (SELECT region, hour(timestamp) AS h, AVG(demand_mw) AS hmean FROM t GROUP BY 1, 2),
+eff AS (SELECT region, h, hmean - AVG(hmean) OVER (PARTITION BY region) AS effect FROM hm),
+k AS (SELECT * FROM range(1, 25) k(k)),
+p AS (SELECT s.region, s.last_ts + to_hours(CAST(k.k AS INTEGER)) AS timestamp,
+             s.last_mw + s.slope * k.k + COALESCE(e.effect, 0) AS f, res.sd
+      FROM s CROSS JOIN k JOIN res USING (region)
+      LEFT JOIN eff e ON e.region = s.region AND e.h = hour(s.last_ts + to_hours(CAST(k.k AS INTEGER))))
+SELECT region, timestamp, round(f, 1) AS forecast_mw, round(f - 1.645 * sd, 1) AS lower_mw,
+       round(f + 1.645 * sd, 1) AS upper_mw
+FROM p
+"""
+
 FLATTEN_FILINGS_SQL = """
 WITH l AS (
   SELECT * FROM filing_responses
