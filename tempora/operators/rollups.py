@@ -47,7 +47,9 @@ def rollup(actuals: DataFrame, grain: str = "day") -> DataFrame:
         .agg(
             F.sum("quantity_sold").alias("total_qty"),
             F.sum("revenue").alias("total_revenue"),
-            F.avg("quantity_sold").cast("double").alias("avg_qty"),
+            # Exact decimal sum over the count: avg(decimal) would round the mean
+            # to six decimals before it becomes a double.
+            F.try_divide(F.sum("quantity_sold").cast("double"), F.count("quantity_sold")).alias("avg_qty"),
             F.count(F.lit(1)).alias("transaction_count"),
         )
     )
