@@ -151,6 +151,57 @@ def top_products(actuals: DataFrame, as_of: dt.date | str, days: int = 30, k: in
     )
 
 
+RESAMPLE_STEPS = {"day": "1 day", "week": "1 week", "month": "1 month"}
+
+
+def period_start(date: Column, granularity: str) -> Column:
+    """Calendar period of a date: the day, the Monday-start week or the month."""
+    if granularity == "day":
+        return date
+    if granularity == "week":
+        return F.date_trunc("week", date).cast("date")
+    if granularity == "month":
+        return F.trunc(date, "month")
+    raise ValueError("granularity must be day, week or month")
+
+
+def resample(
+    df: DataFrame,
+    granularity: str = "week",
+    value: str = "quantity_sold",
+    keys: tuple[str, ...] = ("tenant_id", "product_id", "store_id"),
+) -> DataFrame:
+    """Sum each series into calendar periods, with 0 for periods without rows.
+
+    Every period from a series' first to its last appears.  The empty periods
+    come from a per-series grid (bounded by the time span) that is unioned
+    with the period sums and folded in one aggregate, so no join is needed.
+    """
+    rows = df.withColumn("tenant_id", tenant_or_default()) if "tenant_id" in keys else df
+    rows = rows.select(*keys, period_start(F.col("date"), granularity).alias("period"), F.col(value).alias("_v"))
+    sums = rows.groupBy(*keys, "period").agg(F.sum("_v").alias("quantity"))
+    step = F.expr(f"INTERVAL {RESAMPLE_STEPS[granularity]}")
+    grid = (
+        sums.groupBy(*keys)
+        .agg(F.min("period").alias("_first"), F.max("period").alias("_last"))
+        .select(*keys, F.explode(F.sequence("_first", "_last", step)).alias("period"))
+        .withColumn("quantity", F.lit(0).cast(sums.schema["quantity"].dataType))
+    )
+    return sums.unionByName(grid).groupBy(*keys, "period").agg(F.sum("quantity").alias("quantity"))
+
+
+RESAMPLE_WEEK_SQL = """
+WITH s AS (SELECT COALESCE(tenant_id, 'default') AS tenant_id, product_id, store_id,
+                  CAST(date_trunc('week', date) AS DATE) AS period, SUM(quantity_sold) AS quantity
+           FROM actuals GROUP BY ALL),
+b AS (SELECT tenant_id, product_id, store_id, MIN(period) AS lo, MAX(period) AS hi FROM s GROUP BY ALL),
+g AS (SELECT tenant_id, product_id, store_id, CAST(UNNEST(generate_series(lo, hi, INTERVAL 1 WEEK)) AS DATE) AS period
+      FROM b)
+SELECT g.tenant_id, g.product_id, g.store_id, g.period, CAST(COALESCE(s.quantity, 0) AS DECIMAL(22,2)) AS quantity
+FROM g LEFT JOIN s USING (tenant_id, product_id, store_id, period)
+"""
+
+
 def refresh_rollup(
     rollup_table: DataFrame, actuals: DataFrame, changed: DataFrame, grain: str = "week"
 ) -> DataFrame:

@@ -71,5 +71,10 @@ def actuals_between(
     return lookups.actuals_between(_actuals(spark, data_dir), start, end)
 
 
+def resample_series(spark: SparkSession, data_dir: str, granularity: str = "week") -> DataFrame:
+    """Weekly (or daily, monthly) quantity per series with empty periods as 0."""
+    return rollups.resample(_actuals(spark, data_dir), granularity)
+
+
 def tenant_scope(spark: SparkSession, data_dir: str, tenant: str = "default") -> DataFrame:
     return lookups.tenant_scope(_actuals(spark, data_dir), tenant)

@@ -29,6 +29,21 @@ def test_weekly_buckets_start_on_monday(spark):
     assert all(b.weekday() == 0 for b in starts)
 
 
+def test_monthly_resample_fills_empty_months(spark):
+    from tempora.operators.rollups import resample
+
+    rows = [(None, 1, 1, dt.date(2024, 1, 5), Decimal("2.00")), (None, 1, 1, dt.date(2024, 1, 20), Decimal("3.00")),
+            (None, 1, 1, dt.date(2024, 4, 2), Decimal("1.50"))]
+    df = spark.createDataFrame(rows, "tenant_id string, product_id int, store_id int, date date, quantity_sold decimal(12,2)")
+    out = [(r.period, r.quantity) for r in resample(df, "month").orderBy("period").collect()]
+    assert out == [
+        (dt.date(2024, 1, 1), Decimal("5.00")),
+        (dt.date(2024, 2, 1), Decimal("0.00")),
+        (dt.date(2024, 3, 1), Decimal("0.00")),
+        (dt.date(2024, 4, 1), Decimal("1.50")),
+    ]
+
+
 def test_accumulate_worked_example(spark):
     # Made-up sale events for one new key.
     payloads = [
