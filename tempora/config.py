@@ -84,6 +84,9 @@ class TrendSeasonalConfig:
     seasonality_prior: float = 10.0
     weekly_order: int = 3
     yearly_order: int = 10
+    # Yearly terms need at least a year of history to be identifiable; the
+    # seasonality prior keeps them small when the year is seen only once.
+    yearly_min_span_days: int = 365
     mode: str = "multiplicative"
     interval_width: float = 0.95
 

@@ -33,6 +33,33 @@ def test_trend_seasonal_held_out_coverage_and_error(spark, sf001):
     assert r.mae < r.naive_mae
 
 
+def test_synthetic_sales_are_partitioning_independent(spark):
+    from tempora.sources.synthetic import generate_sales
+
+    a = generate_sales(spark, n_days=60, n_products=3, seed=7)
+    b = generate_sales(spark, n_days=60, n_products=3, seed=7).repartition(5)
+    assert a.count() == 180 and a.exceptAll(b).count() == 0
+    promo = a.agg(F.avg(F.col("is_promotion").cast("double"))).first()[0]
+    assert 0.0 < promo < 0.3
+
+
+def test_trend_seasonal_recovers_known_signal(spark):
+    from tempora.sources.synthetic import generate_sales
+
+    df = generate_sales(spark, n_days=730, n_products=2, seed=42, trend=0.001).withColumn("store_id", F.lit(1))
+    train, hold = holdout_split(df, 30)
+    pred = ts.predict_trend_seasonal(ts.fit_trend_seasonal(train), train, 30)
+    naive = fc.naive_forecast(train, 30, 7).withColumnRenamed("predicted", "naive")
+    q = F.col("quantity_sold")
+    r = (
+        hold.join(pred, ["product_id", "store_id", "date"])
+        .join(naive, ["product_id", "store_id", "date"])
+        .agg(F.avg(F.abs(q - F.col("yhat"))).alias("mae"), F.avg(F.abs(q - F.col("naive"))).alias("naive_mae"))
+        .first()
+    )
+    assert r.mae < r.naive_mae
+
+
 def test_ensemble_beats_naive_on_test_rows(spark, sf001):
     run = tempfile.mkdtemp(prefix="ensemble-", dir="/tmp")
     status, weights = ensemble.train(spark, clean_sales(spark, sf001), run)
