@@ -131,12 +131,13 @@ def top_products(actuals: DataFrame, as_of: dt.date | str, days: int = 30, k: in
     """
     end = as_date(as_of)
     start = end - dt.timedelta(days=days)
-    rows = daily_rollup(_bucket_window(actuals, "day", start, end)).filter(
-        F.col("bucket").between(F.lit(start), F.lit(end))
-    )
+    # Summing the daily rollup's sums equals summing the rows directly, so the
+    # rows are aggregated straight to products: one shuffle of per-product
+    # partial sums instead of a shuffle of every (day, store, product) bucket.
+    rows = actuals.filter(F.col("date").between(F.lit(start), F.lit(end)))
     per_product = rows.groupBy("product_id").agg(
-        F.sum("total_qty").alias("total_qty"),
-        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("quantity_sold").cast("decimal(32,2)").alias("total_qty"),
+        F.sum("revenue").cast("decimal(34,2)").alias("total_revenue"),
     )
     top = per_product.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc()).limit(k)
     # k rows at most: numbering them needs no shuffle of the table.

@@ -23,7 +23,9 @@ def load_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the landed sales file; write the clean table and the quarantine."""
     clean, quarantine = _load(spark, table_path(data_dir, "sales_history"))
     run = new_run_dir(spark, "load_sales_history")
-    clean.write.partitionBy("product_id").parquet(f"{run}/clean")
+    # Rows arrive partitioned by series; sorting each file by series and date
+    # gives tight Parquet statistics for later series and date filters.
+    clean.sortWithinPartitions("product_id", "store_id", "date").write.parquet(f"{run}/clean")
     quarantine.write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/clean").select(
         "product_id", "store_id", "date", "quantity_sold", "revenue", "is_promotion",
