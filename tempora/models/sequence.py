@@ -33,7 +33,9 @@ from tempora.session import ship_package
 # ----------------------------------------------------------------------------
 
 
-def init_params(n_features: int, cfg: SequenceConfig = SequenceConfig(), seed: int = 42) -> dict[str, np.ndarray]:
+def init_params(
+    n_features: int, cfg: SequenceConfig = SequenceConfig(), seed: int = 42, dtype=np.float32
+) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     c1, c2 = cfg.conv_channels
     h = cfg.lstm_hidden
@@ -59,7 +61,7 @@ def init_params(n_features: int, cfg: SequenceConfig = SequenceConfig(), seed: i
         d = h
     p["head_w"] = glorot(h, 1, (h,))
     p["head_b"] = np.zeros(1)
-    return p
+    return {k: v.astype(dtype) for k, v in p.items()}
 
 
 def _sigmoid(x):
@@ -80,7 +82,7 @@ def _conv_backward(dout, cols, w, k, cin):
     db = dout.sum(axis=(0, 1))
     dcols = dout @ w.T
     pad = k // 2
-    dxp = np.zeros((bsz, t + 2 * pad, cin))
+    dxp = np.zeros((bsz, t + 2 * pad, cin), dtype=dout.dtype)
     for i in range(k):
         dxp[:, i : i + t, :] += dcols[:, :, i * cin : (i + 1) * cin]
     return dxp[:, pad : pad + t, :], dw, db
@@ -90,8 +92,8 @@ def _lstm_forward(x, wx, wh, b):
     bsz, t, _ = x.shape
     h_dim = wh.shape[0]
     xw = (x.reshape(bsz * t, -1) @ wx).reshape(bsz, t, 4 * h_dim) + b
-    h = np.zeros((bsz, h_dim))
-    c = np.zeros((bsz, h_dim))
+    h = np.zeros((bsz, h_dim), dtype=x.dtype)
+    c = np.zeros((bsz, h_dim), dtype=x.dtype)
     hs, cache = [], []
     for step in range(t):
         z = xw[:, step] + h @ wh
@@ -113,10 +115,10 @@ def _lstm_backward(dhs, x, cache, wx, wh):
     h_dim = wh.shape[0]
     dwx = np.zeros_like(wx)
     dwh = np.zeros_like(wh)
-    db = np.zeros(4 * h_dim)
-    dz_all = np.zeros((bsz, t, 4 * h_dim))
-    dh_next = np.zeros((bsz, h_dim))
-    dc_next = np.zeros((bsz, h_dim))
+    db = np.zeros(4 * h_dim, dtype=dhs.dtype)
+    dz_all = np.zeros((bsz, t, 4 * h_dim), dtype=dhs.dtype)
+    dh_next = np.zeros((bsz, h_dim), dtype=dhs.dtype)
+    dc_next = np.zeros((bsz, h_dim), dtype=dhs.dtype)
     for step in range(t - 1, -1, -1):
         i, f, g, o, c_prev, h_prev, tc = cache[step]
         dh = dhs[:, step] + dh_next
@@ -149,7 +151,7 @@ def forward(p: dict, x: np.ndarray, cfg: SequenceConfig, train: bool = False, rn
     last = seq[:, -1]
     mask = None
     if train and cfg.dropout > 0:
-        mask = (rng.random(last.shape) >= cfg.dropout) / (1.0 - cfg.dropout)
+        mask = ((rng.random(last.shape) >= cfg.dropout) / (1.0 - cfg.dropout)).astype(last.dtype)
         last = last * mask
     y = last @ p["head_w"] + p["head_b"][0]
     return y, (x, a1, cols1, r1, a2, cols2, seq, caches, inputs, last, mask)
@@ -200,9 +202,9 @@ def unpack(blob: bytes) -> dict[str, np.ndarray]:
         return {k: z[k] for k in z.files}
 
 
-def windows_to_array(col: pd.Series, length: int, n_features: int) -> np.ndarray:
-    """Pad each window at the front to ``length`` steps."""
-    out = np.zeros((len(col), length, n_features))
+def windows_to_array(col: pd.Series, length: int, n_features: int, dtype=np.float32) -> np.ndarray:
+    """Pad each window at the front to ``length`` steps (float32, as the tensor is stored)."""
+    out = np.zeros((len(col), length, n_features), dtype=dtype)
     for i, w in enumerate(col):
         steps = np.stack([np.asarray(s, dtype=float) for s in w]) if len(w) else np.zeros((0, n_features))
         out[i, length - len(steps) :] = steps[-length:]
@@ -226,7 +228,7 @@ def _epoch_fn(state_blob: bytes, lr: float, epoch: int, length: int, n_features:
             return
         pdf = pd.concat(frames)
         x = windows_to_array(pdf["window"], length, n_features)
-        y = pdf["label"].to_numpy(dtype=float)
+        y = pdf["label"].to_numpy(dtype=np.float32)
         seed = (epoch * 1_000_003 + int(pdf["_part"].iloc[0])) % (2**32)
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(y))

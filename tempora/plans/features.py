@@ -112,7 +112,10 @@ def backtest_naive(spark: SparkSession, data_dir: str, folds: int = 5, horizon:
 def correlated_features(spark: SparkSession, data_dir: str, limit: float = 0.95) -> DataFrame:
     clean = clean_sales(spark, data_dir)
     names = feat.feature_names(weather=feat.present_weather(clean))
-    found = feat.correlated_pairs(feat.training_matrix(clean), names, limit)
+    # The correlation makes several passes; read the matrix from one written copy.
+    path = f"{new_run_dir(spark, 'correlated_features')}/matrix"
+    feat.training_matrix(clean).select("features").write.parquet(path)
+    found = feat.correlated_pairs(spark.read.parquet(path), names, limit)
     return spark.createDataFrame(found, "feature_name string, partner string, r double")
 
 
