@@ -106,6 +106,21 @@ SELECT product_id, store_id, CAST(fold AS INTEGER) AS fold, COUNT(*) AS n_pairs,
 FROM q WHERE y IS NOT NULL AND pred IS NOT NULL GROUP BY ALL
 """
 
+DEMAND_PATTERNS_SQL_TEMPLATE = """
+WITH s AS ({clean}),
+g AS (SELECT product_id, store_id, COUNT(*) AS n_rows, COUNT(CASE WHEN quantity_sold > 0 THEN 1 END) AS n_positive,
+             AVG(CASE WHEN quantity_sold > 0 THEN quantity_sold END) AS m,
+             VAR_POP(CASE WHEN quantity_sold > 0 THEN quantity_sold END) AS v
+      FROM s GROUP BY ALL),
+c AS (SELECT product_id, store_id, n_rows, n_positive,
+             CASE WHEN n_positive > 0 THEN n_rows / n_positive END AS adi,
+             CASE WHEN m <> 0 THEN v / (m * m) END AS cv2 FROM g)
+SELECT *, CASE WHEN n_positive = 0 THEN 'no_demand'
+               WHEN adi < 1.32 AND cv2 < 0.49 THEN 'smooth' WHEN adi < 1.32 THEN 'erratic'
+               WHEN cv2 < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS pattern
+FROM c
+"""
+
 HOURLY_PRICE_SQL_TEMPLATE = """
 WITH f AS ({naive}),
 h AS (SELECT f.product_id, f.store_id, f.date, f.predicted, j.j, (f.h - 1) * 24 + j.j AS hour_index

@@ -101,6 +101,11 @@ def trainable_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.trainable_series(rows)
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth / erratic / intermittent / lumpy class of every series, for choosing a model per series."""
+    return splits.demand_patterns(clean_sales(spark, data_dir))
+
+
 def backtest_folds(spark: SparkSession, data_dir: str, folds: int = 5, horizon: int = 28) -> DataFrame:
     return splits.backtest_folds(clean_sales(spark, data_dir), folds, horizon)
 
