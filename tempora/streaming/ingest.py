@@ -76,10 +76,18 @@ def current_deltas(spark: SparkSession, state: SalesIngestState, before_batch: i
     return deltas
 
 
-def current_actuals(spark: SparkSession, state: SalesIngestState, upto_batch: int | None = None) -> DataFrame:
-    """Base actuals with all applied deltas folded in (the table of record)."""
+def current_actuals(
+    spark: SparkSession, state: SalesIngestState, upto_batch: int | None = None, since: Column | None = None
+) -> DataFrame:
+    """Base actuals with all applied deltas folded in (the table of record).
+
+    ``since`` restricts both scans to dates on or after it (a pushed filter).
+    """
     base = spark.read.parquet(state.base_actuals_path)
     deltas = current_deltas(spark, state, upto_batch)
+    if since is not None:
+        base = base.filter(F.col("date") >= since)
+        deltas = deltas.filter(F.col("date") >= since) if deltas is not None else None
     if deltas is None:
         return base
     folded = T.fold_deltas(deltas)
@@ -107,8 +115,14 @@ def refresh_rollups(spark: SparkSession, state: SalesIngestState, batch_deltas:
     Touched partitions are one per month of bucket starts, so their list is
     bounded by the time span and is broadcast for the semi-join.
     """
-    # The folded table of record feeds all three grains; keep it for the batch.
-    actuals = current_actuals(spark, state, batch_id).persist()
+    # Only buckets starting in touched months are rebuilt, so only dates from
+    # the first touched month (minus one 30-day bucket) onward can matter; the
+    # range is pushed to the base table and delta scans.
+    first = batch_deltas.agg(F.min("date")).first()[0]
+    if first is None:
+        return
+    floor = F.lit(first.replace(day=1) - dt.timedelta(days=31))
+    actuals = current_actuals(spark, state, batch_id, since=floor).persist()
     try:
         for grain in GRAINS:
             touched = batch_deltas.select(_part(F.col("date"), grain).alias("_p")).distinct()

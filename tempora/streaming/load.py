@@ -64,18 +64,30 @@ class LoadBatch:
         spark = batch.sparkSession
         st = self.state
         valid = parse_readings(batch)
-        valid.write.mode("overwrite").parquet(f"{st.readings}/batch_id={batch_id}")
+        # Sorted files give tight timestamp statistics for the range reads below.
+        valid.sortWithinPartitions("region", "timestamp").write.mode("overwrite").parquet(
+            f"{st.readings}/batch_id={batch_id}"
+        )
         mine = spark.read.parquet(f"{st.readings}/batch_id={batch_id}")
         everything = spark.read.parquet(st.readings).filter(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
         dyn = {"partitionOverwriteMode": "dynamic"}
         if self.totals:
+            span = mine.agg(F.min("timestamp"), F.max("timestamp")).first()
+            if span[0] is None:
+                return
             days = mine.select(F.to_date("timestamp").alias("day")).distinct()
-            rows = everything.withColumn("day", F.to_date("timestamp")).join(F.broadcast(days), "day", "left_semi")
+            # A range on the raw column is pushed to the scan; the semi-join then
+            # keeps exactly the touched days (their list is bounded by the span).
+            lo = F.to_timestamp_ntz(F.lit(span[0].date().isoformat()))
+            hi = F.to_timestamp_ntz(F.lit(span[1].date().isoformat())) + F.expr("INTERVAL 1 DAY")
+            ranged = everything.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+            rows = ranged.withColumn("day", F.to_date("timestamp")).join(F.broadcast(days), "day", "left_semi")
             totals = ops.load_totals(_normalized(rows.drop("day"))).withColumn("day", F.to_date("timestamp"))
             totals.write.mode("overwrite").options(**dyn).partitionBy("day").parquet(st.totals)
         if self.peaks:
-            regions = mine.select("region").distinct()
-            rows = everything.join(F.broadcast(regions), "region", "left_semi")
+            # One value per grid area: a bounded list, pushed to the scan as IN.
+            regions = [r[0] for r in mine.select("region").distinct().collect()]
+            rows = everything.filter(F.col("region").isin(regions))
             peaks = region_peaks(_normalized(rows)).withColumn("part", F.col("region"))
             peaks.write.mode("overwrite").options(**dyn).partitionBy("part").parquet(st.peaks)
 
