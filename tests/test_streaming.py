@@ -53,6 +53,30 @@ def test_ingest_over_batches_equals_batch_fold(spark, sf001):
     assert len([d for d in os.listdir(state.deltas) if d.startswith("batch_id=")]) == 4
 
 
+def test_stream_rollups_over_batches_with_late_events(spark, sf001):
+    raw = spark.read.schema(ev.DEMAND_EVENTS_SCHEMA).parquet(os.path.join(sf001, "demand_events.parquet"))
+    land = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    state_root = tempfile.mkdtemp(prefix="rollups-", dir="/tmp")
+    # Three files in an order unrelated to event dates, so later batches carry
+    # events for days that earlier batches already rolled up.
+    parts = raw.withColumn("_part", F.pmod(F.col("stream_offset"), F.lit(3)))
+    for i in range(3):
+        parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{land}/p{i}")
+        for f in os.listdir(f"{land}/p{i}"):
+            if f.endswith(".parquet"):
+                os.link(f"{land}/p{i}/{f}", f"{land}/events-{i}.parquet")
+    state = si.SalesIngestState(state_root, os.path.join(sf001, "actuals.parquet"))
+    si.seed_rollups(spark, state)
+    stream = spark.readStream.schema(ev.DEMAND_EVENTS_SCHEMA).option("pathGlobFilter", "events-*.parquet").option(
+        "maxFilesPerTrigger", 1
+    ).parquet(land)
+    si.ingest_sales_stream(spark, stream, state, with_rollups=True)
+    final = si.current_actuals(spark, state)
+    for grain in si.GRAINS:
+        got = si.rollup_table(spark, state, grain).withColumn("bucket", F.col("bucket").cast("date"))
+        assert _same(got, rollups.rollup(final, grain)), grain
+
+
 def test_rollup_refresh_equals_full_rollup(spark, sf001):
     actuals = spark.read.parquet(os.path.join(sf001, "actuals.parquet"))
     cutoff = F.timestamp_seconds(F.lit(int(dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc).timestamp())))
