@@ -72,21 +72,23 @@ def pair_blocks(df: DataFrame, key: list[str], row_id: Column, limit: int, sizes
     )
 
 
+def group_starts(table: pa.Table, key: list[str]) -> np.ndarray:
+    """Row numbers where a new group of equal ``key`` begins, with the end appended."""
+    changed = np.ones(table.num_rows, bool)
+    if table.num_rows:
+        changed[1:] = False
+        for name in key:
+            values = table.column(name).to_numpy()
+            changed[1:] |= values[1:] != values[:-1]
+    return np.append(np.flatnonzero(changed), table.num_rows)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: list[str], rows: int = 4096) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables that never cut a group of equal ``key``.
 
-    The input is sorted by ``key``; a table holds about ``rows`` rows, or one
+    The input is sorted by ``key``; a table holds at most ``rows`` rows, or one
     group if that is larger.
     """
-
-    def last_start(table: pa.Table) -> int:
-        changed = np.zeros(table.num_rows, bool)
-        for name in key:
-            values = table.column(name).to_numpy()
-            changed[1:] |= values[1:] != values[:-1]
-        starts = np.flatnonzero(changed)
-        return int(starts[-1]) if len(starts) else 0
-
     held: list[pa.Table] = []
     count = 0
     for batch in batches:
@@ -96,23 +98,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: list[str], rows: int =
         count += batch.num_rows
         if count >= rows:
             table = pa.concat_tables(held)
-            cut = last_start(table)
-            if cut:
-                yield table.slice(0, cut)
-            held, count = [table.slice(cut)], 0
+            last = int(group_starts(table, key)[-2])
+            yield from _pieces(table.slice(0, last), key, rows)
+            held, count = [table.slice(last)], table.num_rows - last
     if held:
-        yield pa.concat_tables(held)
+        yield from _pieces(pa.concat_tables(held), key, rows)
 
 
-def group_starts(table: pa.Table, key: list[str]) -> np.ndarray:
-    """Row numbers where a new group of equal ``key`` begins, with the end appended."""
-    changed = np.ones(table.num_rows, bool)
-    if table.num_rows:
-        changed[1:] = False
-        for name in key:
-            values = table.column(name).to_numpy()
-            changed[1:] |= values[1:] != values[:-1]
-    return np.append(np.flatnonzero(changed), table.num_rows)
+def _pieces(table: pa.Table, key: list[str], rows: int) -> Iterator[pa.Table]:
+    starts, begin = group_starts(table, key), 0
+    while begin < table.num_rows:
+        end = int(starts[np.searchsorted(starts, begin + rows, "right") - 1])
+        end = end if end > begin else int(starts[np.searchsorted(starts, begin, "right")])
+        yield table.slice(begin, end - begin)
+        begin = end
 
 
 class Clusters:

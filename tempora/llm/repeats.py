@@ -28,8 +28,8 @@ from tempora.sources.tables import read_table
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 32
-CROWD = 50_000
-INDEX_ROWS = 2048
+CROWD = 4096
+INDEX_ROWS = 1024
 
 _BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
