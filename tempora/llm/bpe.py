@@ -32,29 +32,34 @@ class PairRanks:
     """Segment tree of minima over the ranks of a word's adjacent pairs."""
 
     def __init__(self, ranks: list[int]):
-        self.size = 1 << max(1, len(ranks) - 1).bit_length()
-        self.tree = [NO_PAIR] * self.size + ranks + [NO_PAIR] * (self.size - len(ranks))
-        for i in range(self.size - 1, 0, -1):
-            self.tree[i] = min(self.tree[2 * i], self.tree[2 * i + 1])
+        self.size = size = 1 << max(1, len(ranks) - 1).bit_length()
+        self.tree = tree = [NO_PAIR] * size + ranks + [NO_PAIR] * (size - len(ranks))
+        for i in range(size - 1, 0, -1):
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left < right else right
 
     def lowest(self) -> int:
         """Position of the leftmost lowest rank, or -1 if no pair can be merged."""
-        tree, low = self.tree, self.tree[1]
+        tree, size, low, i = self.tree, self.size, self.tree[1], 1
         if low == NO_PAIR:
             return -1
-        i = 1
-        while i < self.size:
+        while i < size:
             i *= 2
             if tree[i] != low:
                 i += 1
-        return i - self.size
+        return i - size
 
     def set(self, position: int, rank: int) -> None:
+        """Change one rank; stops at the first node whose minimum stays."""
         tree, i = self.tree, position + self.size
-        tree[i] = rank
-        while i > 1:
-            i //= 2
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        while tree[i] != rank:
+            tree[i] = rank
+            if i == 1:
+                break
+            beside = tree[i ^ 1]
+            if beside < rank:
+                rank = beside
+            i >>= 1
 
 
 def _byte_letters() -> list[str]:
@@ -79,41 +84,43 @@ class WordEncoder:
         model = spec["model"]
         vocab = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
-        self.ids = vocab
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.ranks: dict[int, int] = {}  # by both ids in one number
+        self.merged: list[int] = []  # the id that each rank's merge makes
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.merged.append(vocab[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"], regex.V1).findall
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
-        self.letters = _byte_letters()
+        self.inner = [vocab[letter] for letter in _byte_letters()]
+        self.last = [vocab[letter + self.end] for letter in _byte_letters()]
         self.known: dict[str, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
-        letters = [self.letters[b] for b in word.encode()]
-        letters[-1] += self.end
-        ids = [self.ids[c] for c in letters]
-        n, merges = len(ids), self.merges
+        data = word.encode()
+        ids = [self.inner[b] for b in data]
+        ids[-1] = self.last[data[-1]]
+        n, rank = len(ids), self.ranks.get
         if n == 1:
             return ids
-        rank = lambda i, j: merges.get((ids[i], ids[j]), (NO_PAIR, 0))[0]
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
-        pairs = PairRanks([rank(i, i + 1) for i in range(n - 1)])
+        pairs = PairRanks([rank(a << 32 | b, NO_PAIR) for a, b in zip(ids, ids[1:], strict=False)])
         while (i := pairs.lowest()) >= 0:
             j = after[i]
-            ids[i] = merges[ids[i], ids[j]][1]
+            ids[i] = made = self.merged[pairs.tree[1]]
             ids[j] = -1
             after[i] = k = after[j]
-            if j < n - 1:
-                pairs.set(j, NO_PAIR)
             if k >= 0:
                 before[k] = i
-            pairs.set(i, rank(i, k) if k >= 0 else NO_PAIR)
-            if before[i] >= 0:
-                pairs.set(before[i], rank(before[i], i))
+                pairs.set(j, NO_PAIR)
+                pairs.set(i, rank(made << 32 | ids[k], NO_PAIR))
+            else:
+                pairs.set(i, NO_PAIR)
+            if (h := before[i]) >= 0:
+                pairs.set(h, rank(ids[h] << 32 | made, NO_PAIR))
         return [i for i in ids if i >= 0]
 
     def _normal(self, text: str) -> str:
