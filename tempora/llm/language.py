@@ -45,17 +45,19 @@ def profile(text: np.ndarray) -> np.ndarray:
     return counts / np.float32(np.sqrt(len(hashed)))
 
 
-def _machine(x: np.ndarray, positive: np.ndarray, rounds: int = 30, cost: float = 10.0) -> np.ndarray:
-    """Weights of a linear SVM with squared hinge loss, by dual coordinate descent."""
+def _machine(
+    x: np.ndarray, rows: np.ndarray, positive: np.ndarray, rounds: int = 30, cost: float = 10.0
+) -> np.ndarray:
+    """Weights of a linear SVM with squared hinge loss on some ``rows`` of ``x``, by dual coordinate descent."""
     y = np.where(positive, 1.0, -1.0)
-    w, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
-    square = (x * x).sum(axis=1) + 0.5 / cost
+    w, alpha = np.zeros(x.shape[1], np.float32), np.zeros(len(x))
+    square = np.einsum("ij,ij->i", x, x) + 0.5 / cost
     order = np.random.default_rng(0)
     for _ in range(rounds):
-        for i in order.permutation(len(x)):
+        for i in order.permutation(rows):
             step = (1 - y[i] * (x[i] @ w) - alpha[i] * 0.5 / cost) / square[i]
             new = max(0.0, alpha[i] + step)
-            w += (new - alpha[i]) * y[i] * x[i]
+            w += np.float32((new - alpha[i]) * y[i]) * x[i]
             alpha[i] = new
     return w
 
@@ -68,12 +70,12 @@ class PairVote:
     weights: np.ndarray
 
     @staticmethod
-    def fit(x: np.ndarray, labels: np.ndarray) -> PairVote:
-        classes = tuple(sorted(set(labels.tolist())))
+    def fit(x: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> PairVote:
+        classes = tuple(sorted(set(labels[rows].tolist())))
         weights = []
         for a, b in combinations(classes, 2):
-            rows = (labels == a) | (labels == b)
-            weights.append(_machine(x[rows], labels[rows] == a))
+            both = rows[(labels[rows] == a) | (labels[rows] == b)]
+            weights.append(_machine(x, both, labels == a))
         return PairVote(classes, np.array(weights).reshape(-1, x.shape[1]))
 
     def predict(self, x: np.ndarray) -> tuple[str, float]:
@@ -135,11 +137,12 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     if {r.lang for r in rows} != set(counts):  # a tiny corpus: take every labelled text
         rows = labelled.mapInArrow(profiles, "lang string, profile binary").limit(sample * len(counts)).collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.profile)))
-    x = np.array([np.frombuffer(r.profile, np.float32) for r in rows], np.float64)
+    x = np.array([np.frombuffer(r.profile, np.float32) for r in rows])
     languages = np.array([r.lang for r in rows])
     families = np.array([family_of(r.lang) for r in rows])
-    within = {f: PairVote.fit(x[families == f], languages[families == f]) for f in sorted(set(families.tolist()))}
-    return LanguageModel(PairVote.fit(x, families), within)
+    del rows
+    within = {f: PairVote.fit(x, languages, np.flatnonzero(families == f)) for f in sorted(set(families.tolist()))}
+    return LanguageModel(PairVote.fit(x, families, np.arange(len(x))), within)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
