@@ -188,7 +188,8 @@ def resample(
         .select(*keys, F.explode(F.sequence("_first", "_last", step)).alias("period"))
         .withColumn("quantity", F.lit(0).cast(sums.schema["quantity"].dataType))
     )
-    return sums.unionByName(grid).groupBy(*keys, "period").agg(F.sum("quantity").alias("quantity"))
+    total = F.sum("quantity").cast(sums.schema["quantity"].dataType)
+    return sums.unionByName(grid).groupBy(*keys, "period").agg(total.alias("quantity"))
 
 
 RESAMPLE_WEEK_SQL = """

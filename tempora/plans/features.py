@@ -78,14 +78,25 @@ def sequence_windows(spark: SparkSession, data_dir: str, length: int = 60) -> Da
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the complete per-series feature table (every feature column) and return it."""
+    """Write the complete per-series feature table, and return its keys, target and main features."""
     clean = clean_sales(spark, data_dir)
     names = feat.feature_names(weather=feat.present_weather(clean))
     table = feat.all_features(clean)
     complete = table.filter(feat._complete(names + ["target"]))
     run = new_run_dir(spark, "build_feature_table")
     complete.write.parquet(f"{run}/features")
-    return spark.read.parquet(f"{run}/features")
+    return spark.read.parquet(f"{run}/features").select(
+        *SERIES_KEYS,
+        "date",
+        "target",
+        "lag_1",
+        "lag_365",
+        "rolling_30d_std",
+        "adi_30d",
+        "hdd",
+        "precip_30d_cum",
+        "date_ordinal",
+    )
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

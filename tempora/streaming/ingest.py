@@ -116,12 +116,13 @@ def refresh_rollups(spark: SparkSession, state: SalesIngestState, batch_deltas:
     bounded by the time span and is broadcast for the semi-join.
     """
     # Only buckets starting in touched months are rebuilt, so only dates from
-    # the first touched month (minus one 30-day bucket) onward can matter; the
-    # range is pushed to the base table and delta scans.
-    first = batch_deltas.agg(F.min("date")).first()[0]
+    # the earliest of those months onward can matter, over all grains: a long
+    # bucket may start months before the dates in it.  The range is pushed to
+    # the base table and delta scans.
+    first = batch_deltas.agg(F.min(F.least(*[_part(F.col("date"), grain) for grain in GRAINS]))).first()[0]
     if first is None:
         return
-    floor = F.lit(first.replace(day=1) - dt.timedelta(days=31))
+    floor = F.lit(first)
     actuals = current_actuals(spark, state, batch_id, since=floor).persist()
     try:
         for grain in GRAINS:
