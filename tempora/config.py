@@ -108,7 +108,7 @@ class BoostingConfig:
     feature_subset: str = "0.8"
     seed: int = 42
     early_stop_min_val_rows: int = 10
-    validation_tol: float = 1e-4
+    patience: int = 50
 
 
 @dataclass(frozen=True)

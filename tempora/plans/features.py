@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tempora.config import SERIES_KEYS
 from tempora.operators import features as feat
 from tempora.operators import forecasts as fc
-from tempora.operators import splits
+from tempora.operators import outliers, splits
 from tempora.session import new_run_dir
 from tempora.sources.sales import load_sales_history as _load
-from tempora.sources.tables import table_path
+from tempora.sources.tables import read_table, table_path
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +153,8 @@ def order_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFra
 
 def hourly_price_forecast(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
     return fc.hourly_price_forecast(naive_forecast(spark, data_dir), hours)
+
+
+def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual daily sales in the actuals, to look at before training."""
+    return outliers.sales_outliers(read_table(spark, data_dir, "actuals"))

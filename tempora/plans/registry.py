@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempora.operators import registry
+from tempora.operators import forecasts, registry
 from tempora.session import new_run_dir
 from tempora.sources.tables import read_table
 
@@ -67,3 +67,8 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown.write.mode("errorifexists").parquet(f"{run}/unknown_acks")
     stored = spark.read.parquet(f"{run}/alerts")
     return stored.select("alert_id", "acknowledged", "acknowledged_by", "acknowledged_at")
+
+
+def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly totals of the current forecasts."""
+    return forecasts.forecast_totals(read_table(spark, data_dir, "forecasts"))
