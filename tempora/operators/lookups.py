@@ -73,8 +73,10 @@ def for_tenant(df: DataFrame, tenant: str = DEFAULT_TENANT) -> DataFrame:
     """Scope a table to one tenant; rows without a tenant belong to 'default'."""
     if "tenant_id" not in df.columns:
         df = df.withColumn("tenant_id", F.lit(None).cast("string"))
-    filled = df.withColumn("tenant_id", tenant_or_default())
-    return filled.filter(F.col("tenant_id") == F.lit(tenant))
+    own = F.col("tenant_id") == F.lit(tenant)
+    if tenant == DEFAULT_TENANT:
+        own = own | F.col("tenant_id").isNull()
+    return df.filter(own).withColumn("tenant_id", tenant_or_default())
 
 
 def tenant_scope(actuals: DataFrame, tenant: str = DEFAULT_TENANT) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import utc_timestamp_lit
-from tempora.operators import evaluation, forecasts
+from tempora.operators import evaluation, forecasts, segments
 from tempora.session import new_run_dir
 from tempora.sources.tables import read_table
 
@@ -48,3 +48,9 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str, run_at: dt.datetime |
     table = evaluation.append_snapshots(read_table(spark, data_dir, "forecast_accuracy"), stored, created)
     table.write.parquet(f"{run}/forecast_accuracy")
     return stored
+
+
+def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stored forecasts underperform, by product category, store region and month."""
+    tables = (read_table(spark, data_dir, name) for name in ("forecasts", "actuals", "products", "stores"))
+    return segments.segment_accuracy(*tables)

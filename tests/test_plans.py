@@ -27,3 +27,8 @@ def test_top_products_is_a_top_k(spark, sf001):
 def test_recent_load_broadcasts_only_the_bounded_timestamps(spark, sf001):
     plan = _plan(grid.recent_load(spark, sf001))
     assert "BroadcastExchange" in plan
+
+
+def test_tenant_filter_reaches_the_scan(spark, sf001):
+    pushed = _plan(dashboard.tenant_scope(spark, sf001)).split("PushedFilters:")[1].split("]")[0]
+    assert "tenant_id" in pushed
