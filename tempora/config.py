@@ -109,18 +109,3 @@ class BoostingConfig:
     seed: int = 42
     early_stop_min_val_rows: int = 10
     patience: int = 50
-
-
-@dataclass(frozen=True)
-class SequenceConfig:
-    length: int = 60
-    conv_channels: tuple[int, int] = (64, 128)
-    kernel: int = 3
-    lstm_hidden: int = 128
-    lstm_layers: int = 2
-    dropout: float = 0.3
-    learning_rate: float = 0.001
-    batch_size: int = 64
-    max_epochs: int = 100
-    lr_patience: int = 10
-    stop_patience: int = 20

@@ -236,39 +236,75 @@ def psi_drift(labeled: DataFrame, features=NUMERIC_FEATURES, cfg: DriftConfig =
     return terms.groupBy("feature_name").agg(F.sum("t").alias("psi"))
 
 
-def quality_profile(labeled: DataFrame, columns=("quantity_sold", "revenue", "is_promotion")) -> DataFrame:
-    """Per (window, column): counts, null rate, distinct values, range, moments, quartiles.
+def _quartiles(counts: DataFrame, by: list[str], chunks: int | None = None) -> DataFrame:
+    """Linearly interpolated q25, q50 and q75 per group of distinct ``value``s with their ``n``.
 
-    Spark's exact ``percentile`` keeps a map of distinct values to counts, so
-    its memory follows the number of distinct values, not rows.
+    The values are cut into chunks at approximate quantiles; a value's ranks
+    follow from running counts inside its chunk and the totals of earlier
+    chunks, so no task holds all values of a group.
     """
+    chunks = chunks or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = counts.groupBy(*by).agg(
+        F.percentile_approx("value", [i / chunks for i in range(1, chunks)] or [0.5], 10_000).alias("_cuts")
+    )
+    # One row per group, then one per (group, chunk): size-bounded broadcasts.
+    ranged = counts.join(F.broadcast(cuts), by).withColumn(
+        "_chunk", F.size(F.filter("_cuts", lambda c: c < F.col("value")))
+    ).drop("_cuts")
+    order = Window.partitionBy(*by).orderBy("_chunk")
+    totals = ranged.groupBy(*by, "_chunk").agg(F.sum("n").alias("_c"))
+    offsets = totals.select(
+        *by,
+        "_chunk",
+        F.coalesce(F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(*by)).alias("_all"),
+    )
+    running = Window.partitionBy(*by, "_chunk").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = ranged.join(F.broadcast(offsets), [*by, "_chunk"]).withColumn(
+        "_end", F.sum("n").over(running) + F.col("_before")
+    )
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("n")), F.col("value")))
+
+    quartiles = []
+    for q in (0.25, 0.5, 0.75):
+        position = (F.col("_all") - 1) * F.lit(q)
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        share = F.max(position - F.floor(position))
+        quartiles.append((low * (F.lit(1.0) - share) + high * share).alias(f"q{int(q * 100)}"))
+    return ranks.groupBy(*by).agg(*quartiles)
+
+
+def quality_profile(labeled: DataFrame, columns=("quantity_sold", "revenue", "is_promotion")) -> DataFrame:
+    """Per (window, column): counts, null rate, distinct values, range, moments, quartiles."""
+    by = ["window", "column_name"]
     cols = [F.col(c).cast("double").alias(c) for c in columns]
-    long = labeled.select("window", *cols).unpivot(["window"], list(columns), "column_name", "v")
-    v = F.col("v")
-    q = F.percentile(v, [0.25, 0.5, 0.75])
+    long = labeled.select("window", *cols).unpivot(["window"], list(columns), "column_name", "value")
+    v = F.col("value")
     n = F.count(F.lit(1))
-    return long.groupBy("window", "column_name").agg(
+    moments = long.groupBy(*by).agg(
         n.alias("n_rows"),
         ((n - F.count(v)) / n).alias("null_rate"),
-        F.countDistinct(v).alias("n_distinct"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
-        q.alias("_q"),
-    ).select(
-        "window",
-        "column_name",
+    )
+    counts = long.filter(v.isNotNull()).groupBy(*by, "value").agg(n.alias("n"))
+    distinct = counts.groupBy(*by).agg(n.alias("n_distinct"))
+    return moments.join(distinct, by, "left").join(_quartiles(counts, by), by, "left").select(
+        *by,
         "n_rows",
         "null_rate",
-        "n_distinct",
+        F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
         "min",
         "max",
         "mean",
         "std",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
     )
 
 

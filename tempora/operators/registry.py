@@ -212,6 +212,16 @@ def model_metrics(registry: DataFrame) -> DataFrame:
     )
 
 
+def next_versions(registry: DataFrame, batch: DataFrame) -> DataFrame:
+    """``batch`` with the version after the highest ``v<number>`` of each model name (v1 for a new name)."""
+    number = F.regexp_extract("model_version", r"^v(\d+)$", 1).try_cast("int")
+    highest = registry.groupBy("model_name").agg(F.max(number).alias("_highest"))
+    following = (F.coalesce("_highest", F.lit(0)) + F.lit(1)).cast("string")
+    return batch.join(highest, "model_name", "left").withColumn(
+        "model_version", F.concat(F.lit("v"), following)
+    ).drop("_highest")
+
+
 def register_models(registry: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch of new model versions into (accepted, refused).
 

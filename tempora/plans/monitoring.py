@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.config import DriftConfig
 from tempora.functions.dates import utc_timestamp_lit
 from tempora.operators import drift
 from tempora.session import new_run_dir
-from tempora.sources.tables import read_table
+from tempora.sources.tables import append_new, read_table
 
 AS_OF = dt.date(2025, 6, 30)
 MONITORED_MODEL_ID = 0
@@ -48,24 +48,27 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report(_labeled(spark, data_dir))
 
 
-def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert rows for detected drift; appended to an alerts table with created_at."""
-    alerts = drift.drift_alerts(drift_report(spark, data_dir))
-    run = new_run_dir(spark, "drift_alerts")
-    new_rows = alerts.select(
-        F.xxhash64(F.lit(MONITORED_MODEL_ID), F.lit(str(AS_OF)), "feature_name").alias("alert_id"),
+def _alert_rows(alerts: DataFrame, model_id: int, as_of: dt.date, created_at: Column) -> DataFrame:
+    """Rows of the alerts table; the same check gives the same ids again."""
+    return alerts.select(
+        F.xxhash64(F.lit(model_id), F.lit(str(as_of)), "feature_name").alias("alert_id"),
         F.lit("default").alias("tenant_id"),
-        F.lit(MONITORED_MODEL_ID).cast("long").alias("model_id"),
+        F.lit(model_id).cast("long").alias("model_id"),
         "alert_type",
         "severity",
         "message",
         "metric_details",
         "acknowledged",
-        F.current_timestamp().alias("created_at"),
-    )
-    read_table(spark, data_dir, "alerts").unionByName(new_rows, allowMissingColumns=True).write.parquet(
-        f"{run}/alerts"
+        created_at.alias("created_at"),
     )
+
+
+def drift_alerts(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Alert rows for detected drift, appended to the alerts table in ``tables`` (by default the run's own)."""
+    alerts = drift.drift_alerts(drift_report(spark, data_dir))
+    tables = tables or new_run_dir(spark, "drift_alerts")
+    new_rows = _alert_rows(alerts, MONITORED_MODEL_ID, AS_OF, F.current_timestamp())
+    append_new(new_rows, f"{tables}/alerts", "alert_id")
     return alerts
 
 
@@ -79,8 +82,9 @@ def drift_check(
     as_of: dt.date = AS_OF,
     model_id: int = MONITORED_MODEL_ID,
     cfg: DriftConfig = DriftConfig(),
+    tables: str | None = None,
 ) -> DataFrame:
-    """Test the monitored columns for drift; record drift rows and alerts.
+    """Test the monitored columns for drift; append drift rows and alerts to the tables in ``tables``.
 
     Each window must hold ``cfg.min_rows`` rows, otherwise the check stops
     and returns no rows.  Only per-feature summaries leave the executors.
@@ -97,25 +101,11 @@ def drift_check(
     report = drift.drift_report(labeled, cfg)
     labeled.unpersist()
     checked_at = utc_timestamp_lit(dt.datetime.combine(as_of, dt.time()))
-    run = new_run_dir(spark, "drift_check")
+    tables = tables or new_run_dir(spark, "drift_check")
     new_drift = drift.drift_rows(report, model_id, as_of, checked_at, cfg).withColumn("created_at", checked_at)
-    read_table(spark, data_dir, "drift_metrics").unionByName(new_drift, allowMissingColumns=True).write.parquet(
-        f"{run}/drift_metrics"
-    )
-    new_alerts = drift.drift_alerts(report, cfg).select(
-        F.xxhash64(F.lit(model_id), F.lit(str(as_of)), "feature_name").alias("alert_id"),
-        F.lit("default").alias("tenant_id"),
-        F.lit(model_id).cast("long").alias("model_id"),
-        "alert_type",
-        "severity",
-        "message",
-        "metric_details",
-        "acknowledged",
-        checked_at.alias("created_at"),
-    )
-    read_table(spark, data_dir, "alerts").unionByName(new_alerts, allowMissingColumns=True).write.parquet(
-        f"{run}/alerts"
-    )
+    append_new(new_drift, f"{tables}/drift_metrics", "drift_id")
+    new_alerts = _alert_rows(drift.drift_alerts(report, cfg), model_id, as_of, checked_at)
+    append_new(new_alerts, f"{tables}/alerts", "alert_id")
     severity = F.when(F.col("drift_detected"), F.when(
         F.col("drift_score") > F.lit(cfg.high_severity_score), F.lit("HIGH")
     ).otherwise(F.lit("MEDIUM")))

@@ -7,6 +7,7 @@ Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,3 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_schema(spark: SparkSession, data_dir: str, name: str):
     return read_table(spark, data_dir, name).schema
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` lacks.
+
+    Stored files stay as they are; a repeated run adds nothing.  Only the key
+    column of the stored table is read.
+    """
+    try:
+        stored = rows.sparkSession.read.parquet(path).select(key)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        rows = rows.join(stored, key, "left_anti")
+    rows.write.mode("append").parquet(path)

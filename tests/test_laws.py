@@ -34,7 +34,7 @@ def test_trend_seasonal_held_out_coverage_and_error(spark, sf001):
 
 
 def test_synthetic_sales_are_partitioning_independent(spark):
-    from tempora.sources.synthetic import generate_sales
+    from synthetic_sales import generate_sales
 
     a = generate_sales(spark, n_days=60, n_products=3, seed=7)
     b = generate_sales(spark, n_days=60, n_products=3, seed=7).repartition(5)
@@ -44,7 +44,7 @@ def test_synthetic_sales_are_partitioning_independent(spark):
 
 
 def test_trend_seasonal_recovers_known_signal(spark):
-    from tempora.sources.synthetic import generate_sales
+    from synthetic_sales import generate_sales
 
     df = generate_sales(spark, n_days=730, n_products=2, seed=42, trend=0.001).withColumn("store_id", F.lit(1))
     train, hold = holdout_split(df, 30)
