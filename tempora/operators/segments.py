@@ -32,7 +32,7 @@ SELECT *, coalesce(mape > min(mape) OVER (PARTITION BY month) + 10, false) AS in
 """
 
 
-def _label(name: str) -> Column:
+def label(name: str) -> Column:
     text = F.lower(F.trim(name))
     return F.when(text != "", text).otherwise("unknown")
 
@@ -50,7 +50,7 @@ def segment_accuracy(forecasts: DataFrame, actuals: DataFrame, products: DataFra
     )
     costs = products.select(
         "product_id",
-        _label("category").alias("category"),
+        label("category").alias("category"),
         F.col("holding_cost").cast("double").alias("cost"),
         (F.col("unit_price") - F.col("unit_cost")).cast("double").alias("margin"),
     )
@@ -58,7 +58,7 @@ def segment_accuracy(forecasts: DataFrame, actuals: DataFrame, products: DataFra
         forecasts.select(*keys, "target_date", F.col("predicted_qty").cast("double").alias("p"))
         .join(daily, [*keys, "target_date"])
         .join(costs, "product_id", "left")
-        .join(stores.select("store_id", _label("region").alias("region")), "store_id", "left")
+        .join(stores.select("store_id", label("region").alias("region")), "store_id", "left")
         .fillna("unknown", ["category", "region"])
     )
     a, p = F.col("a"), F.col("p")
