@@ -21,7 +21,12 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the landed sales file; write the clean table and the quarantine."""
-    clean, quarantine = _load(spark, table_path(data_dir, "sales_history"))
+    return load_sales_files(spark, table_path(data_dir, "sales_history"))
+
+
+def load_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Validate the Parquet or CSV sales files at ``path``; write the clean table and the quarantine."""
+    clean, quarantine = _load(spark, path)
     run = new_run_dir(spark, "load_sales_history")
     # Rows arrive partitioned by series; sorting each file by series and date
     # gives tight Parquet statistics for later series and date filters.

@@ -51,13 +51,38 @@ CLEAN_COLUMNS = (
 )
 
 
+def _read_csv(spark: SparkSession, path: str, width: int = 256) -> DataFrame:
+    """Sales rows of CSV files, each with a header line that names its columns in any order.
+
+    Every file is read without a header; the line that holds all expected
+    names is the file's header and says where each column stands.  Quoted
+    text may hold commas, quotes and line breaks.  A field that isn't of its
+    column's type is NULL.  A file without such a line among its first
+    ``width`` columns is an error.
+    """
+    names = SALES_FILE_SCHEMA.fieldNames()
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    lines = spark.read.schema(cells).options(multiLine=True, quote='"', escape='"').csv(path)
+    lines = lines.select(F.array(*cells.fieldNames()).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    is_header = F.size(F.array_intersect("_cells", F.array(*map(F.lit, names)))) == len(names)
+    headers = lines.filter(is_header).groupBy("_file").agg(F.min("_cells").alias("_names"))
+    rows = lines.filter(~is_header).join(headers, "_file", "left")
+    missing = F.raise_error(F.concat(F.lit("no header line with the sales columns in "), F.col("_file")))
+    header = F.coalesce("_names", missing.cast("array<string>"))
+    return rows.withColumn("_names", header).select(
+        *[
+            F.get("_cells", (F.array_position("_names", F.lit(f.name)) - 1).cast("int")).try_cast(f.dataType).alias(f.name)
+            for f in SALES_FILE_SCHEMA
+        ]
+    )
+
+
 def read_sales_file(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a landed sales file; '.parquet' selects Parquet, anything else header CSV."""
+    """Read a landed sales file; '.parquet' selects Parquet, anything else CSV with header lines."""
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
-    reader = spark.read.schema(SALES_FILE_SCHEMA)
     if fmt == "parquet":
-        return reader.parquet(path)
-    return reader.option("header", True).csv(path)
+        return spark.read.schema(SALES_FILE_SCHEMA).parquet(path)
+    return _read_csv(spark, path)
 
 
 def validate_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
