@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tempora.sources.tables import read_table
 
 COUNT_GROUPS = 64
 SIGNATURES = 48
-GROUP_TOKENS = 5
+MISSED = 1e-6
 BUCKET_SETS = 1024
 CLASS_SETS = 512
 
@@ -80,13 +81,36 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> Iterator[np.n
             yield np.zeros(0, np.uint64)
 
 
+@cache
+def grouping(label: int, ratio: float, threshold: float) -> tuple[int, int]:
+    """How many groups the sets of a size class are dealt into, and how many of them are signed.
+
+    Holds for the pair of the class that is hardest to find: the most
+    shingles in which similar sets differ, and the fewest that they share.
+    The groups are as large as ``SIGNATURES`` allows at a chance of ``MISSED``.
+    """
+    largest = math.ceil(ratio ** (label + 1) - 1e-6) - 1
+    differ = int((1 - threshold) / (1 + threshold) * 2 * largest + 1e-9)
+    if not differ:
+        return 1, 1
+    common = math.ceil(threshold * ratio**label - 1e-6)
+    best = (math.inf, 0)
+    for groups in range(max(2, differ // 4), differ + 2):
+        untouched = (1 - 1 / groups) ** differ * (1 - (1 - 1 / groups) ** common)
+        best = min(best, (math.ceil(math.log(MISSED) / math.log1p(-untouched)), groups))
+        if best[0] <= SIGNATURES:
+            break
+    return best[1], best[0]
+
+
 def signatures(tokens: np.ndarray, threshold: float) -> np.ndarray:
     """Hashes of the contents of some shingle groups, equal in similar sets.
 
     The number of groups follows from the size class, so sets that may be
     similar use the same; a set near the edge of its class serves both
-    classes.  Sets at the threshold share a group with probability 1/7 to
-    1/2, of ``SIGNATURES`` tried.
+    classes.  Small sets are dealt anew in several turns.  Two sets at the
+    threshold have no signature in common with a chance of at most ``MISSED``,
+    whatever their size.
     """
     n = len(tokens)
     ratio = max(math.sqrt(2), 1 / threshold)
@@ -94,18 +118,16 @@ def signatures(tokens: np.ndarray, threshold: float) -> np.ndarray:
     classes = [own] + [own + 1] * (n / threshold >= ratio ** (own + 1) * (1 - 1e-9))
     found = []
     for label in classes:
-        differ = int((1 - threshold) / (1 + threshold) * 2 * ratio ** (label + 1))
-        groups = max(1, min(differ + 1, int(threshold * ratio**label / GROUP_TOKENS))) if differ else 1
-        for turn in range(1 if groups == 1 and not differ else min(8, -(-SIGNATURES // groups))):
-            mixed = _mixed(tokens + np.uint64(turn * 0x632BE5AB + 1))
-            group = ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
-            if groups > SIGNATURES:
-                mixed, group = mixed[group < SIGNATURES], group[group < SIGNATURES]
-            sums = np.zeros(min(groups, SIGNATURES), np.uint64)
-            np.add.at(sums, group, mixed)
-            filled = np.flatnonzero(sums)
-            name = np.uint64((label << 20) + (turn << 10)) + filled.astype(np.uint64)
-            found.append(_mixed(sums[filled] + name * np.uint64(_BASE)))
+        groups, signed = grouping(label, ratio, threshold)
+        turn = np.arange(-(-signed // groups), dtype=np.uint64)[:, None]
+        mixed = _mixed(_mixed(tokens ^ _mixed((turn + np.uint64(1)) * np.uint64(_BASE))))
+        group = (mixed >> np.uint64(32)) % np.uint64(groups) + turn * np.uint64(groups)
+        kept = group < signed
+        sums = np.zeros(signed, np.uint64)
+        np.add.at(sums, group[kept].astype(np.int64), mixed[kept])
+        filled = np.flatnonzero(sums)
+        name = np.uint64(label << 20) + filled.astype(np.uint64)
+        found.append(_mixed(sums[filled] + name * np.uint64(_BASE)))
     return np.concatenate(found)
 
 

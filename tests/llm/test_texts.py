@@ -12,7 +12,7 @@ import pytest
 from tempora.llm import bpe, language, leaks, licenses
 from tempora.llm.components import connected_components
 from tempora.llm.repeats import keyed_texts, remove_repeats, without_repeats
-from tempora.llm.similar import first_of_similar, similar_components
+from tempora.llm.similar import first_of_similar, signatures, similar_components
 
 SCHEMA = "doc_id long, text string, lang string, h string"
 
@@ -98,6 +98,29 @@ def test_similar_texts_equal_brute_force(docs, texts, k, threshold):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, wanted.values()))
 
 
+@pytest.mark.parametrize("threshold", [0.9])
+def test_sets_at_the_threshold_share_a_signature(threshold):
+    draw = np.random.default_rng(5)
+    for small in (*range(1, 51), 20_000):
+        for large in range(small, int(small / threshold + 1e-9) + 1, max(1, small // 50)):
+            both = int(np.ceil(threshold / (1 + threshold) * (small + large) - 1e-9))
+            for _ in range(40):
+                tokens = draw.integers(0, 1 << 64, small + large - both, dtype=np.uint64)
+                a, b = np.sort(tokens[:small]), np.sort(tokens[small - both :])
+                assert np.intersect1d(signatures(a, threshold), signatures(b, threshold)).size or both == small == large
+
+
+def test_short_texts_link_with_one_word_appended(spark):
+    rows = []
+    for n in range(11, 31):
+        words = [f"w{n}x{i}" for i in range(n)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join([*words, "more"]))]
+    keyed = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = keyed.join(similar_components(keyed.select("h", "n", "text"), 3, 0.9), ["h", "n"]).collect()
+    component = {r.doc_id: r.component for r in found}
+    assert [n for n in range(11, 31) if component[2 * n] != component[2 * n + 1]] == []
+
+
 def test_one_of_similar_stays(docs, texts):
     out = first_of_similar(docs)
     assert out.columns == docs.columns
