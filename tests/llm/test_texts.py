@@ -98,7 +98,7 @@ def test_similar_texts_equal_brute_force(docs, texts, k, threshold):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, wanted.values()))
 
 
-@pytest.mark.parametrize("threshold", [0.9])
+@pytest.mark.parametrize("threshold", [0.9, 0.8])
 def test_sets_at_the_threshold_share_a_signature(threshold):
     draw = np.random.default_rng(5)
     for small in (*range(1, 51), 20_000):
@@ -128,6 +128,15 @@ def test_one_of_similar_stays(docs, texts):
     assert {r.doc_id for r in out.collect()} == set(components(texts, 5, 0.8)) | blank
 
 
+def test_short_near_copies_go(spark):
+    rows = []
+    for n in range(8, 31):
+        words = [f"w{n}x{i}" for i in range(n)]
+        rows += [(2 * n, " ".join(words), "en", ""), (2 * n + 1, " ".join([*words, "more"]), "en", "")]
+    kept = {r.doc_id for r in first_of_similar(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {2 * n for n in range(8, 31)}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
