@@ -1,8 +1,9 @@
 """Main text of web pages, by the container that the pages of a host agree on.
 
-Each page scores its containers and names the best one's generalised path of
-tags and classes.  The pages of a host vote, and every page is then read again
-along the winning path; a page without that container uses its own best one.
+Each page names the generalised path, tags and classes, of the deepest container
+that holds all its text outside furniture.  The pages of a host vote, and every
+page is then read again along the winning path; a page with text outside that
+container uses its own.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,6 @@ FURNITURE = re.compile(
     r"contentinfo|site-header|page-header)(?:$|[\s_-])",
     re.I,
 )
-ENOUGH = 0.8
 
 
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -107,27 +108,23 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
-    """Path of the deepest container that holds most of the page's text outside links."""
-    weight: dict[tuple[str, ...], int] = {}
-    for path, text, linked in blocks:
-        for depth in range(len(path) + 1):
-            weight[path[:depth]] = weight.get(path[:depth], 0) + max(0, len(text) - 2 * linked)
-    total = weight.get((), 0)
-    good = [path for path, w in weight.items() if w >= ENOUGH * total]
-    return "/".join(max(good, key=len, default=()))
+def article_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
+    """Path of the deepest container that holds every text block that is not mostly links."""
+    prose = [path for path, text, linked in blocks if len(text) > 2 * linked]
+    return "/".join(commonprefix(prose or [path for path, _, _ in blocks]))
 
 
-def main_text(html: str, winning: str | None) -> str:
-    """The blocks under the winning path, or under the page's own best one if it has none."""
-    blocks = read_blocks(html)
+def inside(path: str, container: str) -> bool:
+    return not container or f"{path}/".startswith(f"{container}/")
 
-    def under(path: str) -> list[str]:
-        steps = tuple(path.split("/")) if path else ()
-        return [text for own, text, _ in blocks if own[: len(steps)] == steps]
 
-    found = under(winning) if winning is not None else []
-    return "\n\n".join(found or under(best_container(blocks)))
+def main_text(html: str, winning: str | None) -> str:
+    """The blocks under the winning path if it holds the page's whole article, or under the page's own container."""
+    blocks = read_blocks(html)
+    container = article_container(blocks)
+    if winning and inside(container, winning):
+        container = winning
+    return "\n\n".join(text for path, text, _ in blocks if inside("/".join(path), container))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(read_blocks(h.as_py() or "")) for h in batch.column(1)]
+            paths = [article_container(read_blocks(h.as_py() or "")) for h in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
 
     votes = source.select("host", "html").mapInArrow(vote, "host string, path string").where("path != ''")
