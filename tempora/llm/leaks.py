@@ -2,9 +2,8 @@
 
 A passage within ``e`` word edits of an item keeps one of ``e + 1`` pieces of
 it whole, so only windows as long as the item, aligned on a shared piece, are
-looked at.  The CGK random walk turns their edit distance into a Hamming
-distance, repeated bit sampling picks the likely ones, and an exact edit
-distance decides.
+looked at.  The exact edit distance of each of them decides, so no passage
+within the allowed edits is missed.
 """
 
 from __future__ import annotations
@@ -26,8 +25,7 @@ from tempora.sources.tables import read_table
 
 SIMILARITY = 0.8
 SLICE_BYTES = 16 << 20
-SAMPLES, TABLES = 3, 48
-STRETCH = 2.5
+AREA_WORDS = 1 << 18
 
 LEAKS = T.ArrayType(
     T.StructType(
@@ -40,31 +38,17 @@ LEAKS = T.ArrayType(
 )
 
 
-def random_walk(words: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """CGK embedding of the windows ``words[start : start + length]``, one row each.
-
-    A pointer moves through the window; after each output a random bit, fixed
-    by the step and the word, says whether it moves on.  Past the end it
-    writes zeros.
-    """
-    steps = int(STRETCH * length.max(initial=0))
-    out = np.zeros((len(start), steps), np.uint64)
-    at = np.zeros(len(start), np.int64)
-    for step in range(steps):
-        word = np.where(at < length, words[np.minimum(start + at, len(words) - 1)], np.uint64(0))
-        out[:, step] = word
-        at += (_mixed(word + np.uint64((step + 1) * 0x632BE5AB)) >> np.uint64(40) & np.uint64(1)).astype(np.int64)
-    return out
-
-
-def word_edits(item: np.ndarray, text: np.ndarray) -> int:
-    """Fewest word edits that turn ``item`` into some part of ``text``."""
-    best = np.zeros(len(text) + 1, np.int64)
-    step = np.arange(len(text) + 1)
-    for i, word in enumerate(item, 1):
-        new = np.append(i, np.minimum(best[1:] + 1, best[:-1] + (text != word)))
-        best = np.minimum.accumulate(new - step) + step
-    return int(best.min())
+def word_edits(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest word edits that turn each row of ``items`` into some part of its row of ``texts``, and where that begins."""
+    edit = 1 << 32  # one edit outweighs any difference in the beginning, which the lower bits hold
+    step = np.arange(texts.shape[1] + 1) * edit
+    best = np.tile(np.arange(texts.shape[1] + 1), (len(texts), 1))
+    for i in range(items.shape[1]):
+        new = best + edit
+        np.minimum(new[:, 1:], best[:, :-1] + (texts != items[:, i : i + 1]) * edit, out=new[:, 1:])
+        best = np.minimum.accumulate(new - step, axis=1) + step
+    found = best.min(axis=1)
+    return found // edit, found % edit
 
 
 @dataclass
@@ -78,11 +62,6 @@ class Items:
         self.length = np.array([len(w) for w in self.words], np.int64)
         self.allowed = ((1 - SIMILARITY) * self.length + 1e-9).astype(np.int64)
         self.piece = np.maximum(1, self.length // (self.allowed + 1))
-        starts = np.cumsum([0, *self.length[:-1]])
-        flat = np.concatenate(self.words)
-        self.walks = random_walk(flat, starts, self.length)
-        draw = np.random.default_rng(3).random((TABLES, SAMPLES))
-        self.sampled = (draw[None] * (STRETCH * 0.8 * self.length)[:, None, None]).astype(np.int64)
         self.seeds = {}
         for size in np.unique(self.piece).tolist():
             found = [
@@ -116,23 +95,23 @@ class Items:
         """By text: item id, edits and first word of the closest passage of every item found."""
         windows = self.windows(words, first)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for part in np.array_split(windows, len(windows) // 4096 + 1):
-            text, item, start = part.T
-            length = np.minimum(self.length[item], first[text + 1] - start)
-            walks = random_walk(words, start, length)
-            if walks.shape[1] < self.walks.shape[1]:
-                walks = np.pad(walks, ((0, 0), (0, self.walks.shape[1] - walks.shape[1])))
-            sampled = self.sampled[item]
-            row = np.arange(len(part))[:, None, None]
-            alike = (walks[row, sampled] == self.walks[item[:, None, None], sampled]).all(axis=2).any(axis=1)
-            for t, i, s in part[alike].tolist():
-                slack = int(self.allowed[i])
-                if best.get((t, i), (slack + 1, 0))[0] == 0:
-                    continue
-                area = words[max(s - slack, first[t]) : min(s + self.length[i] + slack, first[t + 1])]
-                edits = word_edits(self.words[i], area)
-                if edits <= slack:
-                    best[t, i] = min(best.get((t, i), (edits, s)), (edits, s))
+        lengths = self.length[windows[:, 1]]
+        for length in np.unique(lengths).tolist():
+            alike = windows[lengths == length]
+            slack = int(self.allowed[alike[0, 1]])
+            width = length + 2 * slack
+            for part in np.array_split(alike, len(alike) * width // AREA_WORDS + 1):
+                text, item, start = part.T
+                begin = np.maximum(start - slack, first[text])
+                at = begin[:, None] + np.arange(width)
+                area = np.where(at < first[text + 1][:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
+                edits, skipped = word_edits(np.stack([self.words[i] for i in item.tolist()]), area)
+                near = np.flatnonzero(edits <= slack)
+                for t, i, found in zip(
+                    text[near].tolist(), item[near].tolist(),
+                    zip(edits[near].tolist(), (begin + skipped)[near].tolist(), strict=True), strict=True,
+                ):
+                    best[t, i] = min(best.get((t, i), found), found)
         out: dict[int, list[tuple[int, int, int]]] = {}
         for (t, i), (edits, s) in sorted(best.items()):
             out.setdefault(t, []).append((self.ids[i], edits, int(s - first[t])))
