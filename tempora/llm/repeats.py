@@ -122,7 +122,8 @@ def long_matches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Itera
         yield suffixes[below], length
 
 
-def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Stretches of distinct ``texts``; ``times`` is 2 for a text that has copies, whose strings all repeat."""
     schema = "h long, n int, start int, span int, anchor long, cover long, weight int"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +133,8 @@ def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
                 h = part.column(0).to_numpy()[found["row"]]
                 n = part.column(1).to_numpy()[found["row"]]
                 # Copies that meet here are settled here: one of them stands for all.
-                _, first, group, count = np.unique(
-                    found["cover"], return_index=True, return_inverse=True, return_counts=True
-                )
+                _, first, group = np.unique(found["cover"], return_index=True, return_inverse=True)
+                count = np.bincount(group, weights=part.column(2).to_numpy()[found["row"]], minlength=len(first))
                 weight = np.zeros(len(h), np.int32)
                 weight[first] = np.minimum(count, 2)
                 anchor = np.where(weight > 0, found["anchor"], h)
@@ -145,7 +145,7 @@ def _stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
                     ["h", "n", "start", "span", "anchor", "cover", "weight"],
                 )
 
-    return docs.select("h", "n", "text").where(F.col("n") >= min_bytes).mapInArrow(find, schema)
+    return texts.select("h", "n", "times", "text").where(F.col("n") >= min_bytes).mapInArrow(find, schema)
 
 
 def _matches_in(stretches: DataFrame, min_bytes: int) -> DataFrame:
@@ -187,12 +187,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     one by one through an aggregate, with the same result.
     """
     ship_package(docs.sparkSession)
+    texts = written(
+        docs.groupBy("h", "n").agg(F.any_value("text").alias("text"), F.least(F.count("*"), F.lit(2)).alias("times")),
+        "distinct-texts",
+    )
     by_cover = Window.partitionBy("anchor").orderBy("cover")
     peers, everything = by_cover.rangeBetween(0, 0), by_cover.rangeBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     seen = (
-        _stretches(docs, min_bytes)
+        _stretches(texts, min_bytes)
         .withColumn("copies", F.sum("weight").over(peers))
         .withColumn("total", F.sum("weight").over(everything))
         .withColumn("size", F.count("*").over(everything))
@@ -205,7 +209,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CRO
     )
     seen = written(seen, "stretches")
 
-    texts = docs.groupBy("h", "n").agg(F.any_value("text").alias("text"))
     asked = seen.where("open").groupBy("h", "n").agg(
         F.collect_list(F.struct("start", "span", "anchor", "size")).alias("asked")
     )

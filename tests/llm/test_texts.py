@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tempora.llm import bpe, language, leaks, licenses
+from tempora.llm import bpe, language, leaks, licenses, repeats
 from tempora.llm.components import connected_components
 from tempora.llm.repeats import keyed_texts, remove_repeats, without_repeats
 from tempora.llm.similar import first_of_similar, signatures, similar_components
@@ -64,6 +64,17 @@ def test_repeated_strings_equal_brute_force(docs, texts, crowd):
         assert (got[i].n_removed, got[i].n_spans) == (sum(mark), len(re.findall(rb"\x01+", bytes(mark))))
 
 
+def test_copies_of_one_text_are_searched_once(spark, monkeypatch):
+    searched = []
+    find = repeats._stretches
+    monkeypatch.setattr(repeats, "_stretches", lambda texts, size: searched.append(texts) or find(texts, size))
+    rows = [(i, "copied many times " * 9) for i in range(500)] + [(500, "".join(map(str, range(99))))]
+    keyed = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = remove_repeats(keyed.select("h", "n", "text"), 100).collect()
+    assert [(bytes(r.kept), r.n_removed, r.n_spans) for r in found] == [(b"", 162, 1)]
+    assert searched[0].count() == 2
+
+
 def test_documents_keep_rows_and_columns_without_repeats(docs):
     out = without_repeats(docs, 100)
     assert out.columns == docs.columns and out.count() == docs.count()
