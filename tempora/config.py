@@ -109,3 +109,5 @@ class BoostingConfig:
     seed: int = 42
     early_stop_min_val_rows: int = 10
     patience: int = 50
+    batch: int = 10  # trees grown side by side on the same residuals
+    checkpoint_batches: int = 10

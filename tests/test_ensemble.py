@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from tempora.operators.registry import next_versions
@@ -25,20 +26,20 @@ def saved(spark, sf001):
     run = new_run_dir(spark, "test_ensemble")
     registry = read_table(spark, sf001, "model_registry")
     status = ensemble.fit_ensemble(spark, rows, registry, run)
-    return f"{run}/models", status
+    return f"{run}/models", status, run
 
 
-def test_scoring_needs_a_saved_ensemble(spark, sf001, tmp_path):
+def test_scoring_needs_a_saved_ensemble(spark, tmp_path):
     with pytest.raises(RuntimeError, match="no saved ensemble"):
-        ensemble.score_ensemble(spark, sf001, models=str(tmp_path / "none"))
+        ensemble.score_ensemble(spark, str(tmp_path / "none"))
 
 
-def test_scoring_twice_gives_the_same_rows_and_appends_once(spark, sf001, saved, tmp_path):
-    folder, status = saved
+def test_scoring_twice_gives_the_same_rows_and_appends_once(spark, saved, tmp_path):
+    folder, status, _ = saved
     tables = str(tmp_path / "tables")
-    first = ensemble.score_ensemble(spark, sf001, 14, folder, tables=tables).collect()
+    first = ensemble.score_ensemble(spark, folder, 14, tables=tables).collect()
     files = sorted(p.name for p in (tmp_path / "tables" / "forecasts").glob("*.parquet"))
-    longer = ensemble.score_ensemble(spark, sf001, 20, folder, tables=tables).collect()
+    longer = ensemble.score_ensemble(spark, folder, 20, tables=tables).collect()
     trained = status.where("status = 'trained'").count()
     assert trained and len(first) == 14 * trained and len(longer) == 20 * trained
     assert set(first) <= set(longer)
@@ -46,6 +47,25 @@ def test_scoring_twice_gives_the_same_rows_and_appends_once(spark, sf001, saved,
     assert set(files) <= {p.name for p in (tmp_path / "tables" / "forecasts").glob("*.parquet")}
 
 
+def test_member_errors_equal_a_regression_by_hand(spark, saved):
+    folder, _, run = saved
+    aligned = spark.read.parquet(f"{run}/aligned").where("split = 'val'").toPandas()
+    found = spark.read.parquet(f"{folder}/contributions").toPandas()
+    assert set(found.member) == {*ensemble.MEMBERS, "stack"}
+    for key, rows in found.groupby(["product_id", "store_id"]):
+        mine = aligned[(aligned.product_id == key[0]) & (aligned.store_id == key[1])]
+        x, y = mine[ensemble.MEMBERS].to_numpy(float), mine.target.to_numpy(float)
+        centred = x - x.mean(axis=0)
+        beta = np.linalg.solve(centred.T @ centred + np.eye(x.shape[1]), centred.T @ (y - y.mean()))
+        predicted = dict(zip(ensemble.MEMBERS, x.T, strict=True)) | {"stack": y.mean() + centred @ beta}
+        for row in rows.itertuples():
+            error = y - predicted[row.member]
+            assert row.n_val == len(y)
+            assert (row.val_mae, row.val_rmse) == pytest.approx((abs(error).mean(), (error**2).mean() ** 0.5), rel=1e-6)
+            if row.member != "stack":
+                assert row.weight == pytest.approx(beta[ensemble.MEMBERS.index(row.member)], abs=1e-4)
+
+
 def test_new_versions_follow_the_highest_of_each_name(spark):
     registry = spark.createDataFrame([("a", "v2"), ("a", "v10"), ("b", "draft")], "model_name string, model_version string")
     batch = spark.createDataFrame([("a",), ("b",), ("c",)], "model_name string")
