@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import utc_timestamp_lit
-from tempora.operators import evaluation, forecasts, segments
+from tempora.operators import evaluation, forecasts, intervals, segments
 from tempora.session import new_run_dir
 from tempora.sources.tables import read_table
 
@@ -54,3 +54,13 @@ def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored forecasts underperform, by product category, store region and month."""
     tables = (read_table(spark, data_dir, name) for name in ("forecasts", "actuals", "products", "stores"))
     return segments.segment_accuracy(*tables)
+
+
+def calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals from each model's own earlier errors; the run's ``coverage`` tells how they held."""
+    run = new_run_dir(spark, "calibrated_intervals")
+    rows = intervals.calibrated_intervals(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "actuals"))
+    rows.write.parquet(f"{run}/intervals")
+    stored = spark.read.parquet(f"{run}/intervals")
+    intervals.interval_coverage(stored).write.parquet(f"{run}/coverage")
+    return stored.drop("actual")

@@ -3,7 +3,7 @@
 Each micro-batch, inside ``foreachBatch``:
 
 1. keeps the first arrival of each delivery id and drops deliveries that an
-   earlier batch already applied (anti-join against the deliveries log);
+   earlier batch already applied, however long ago (see ``deliveries``);
 2. parses and validates payloads; rejects go to the quarantine;
 3. writes the batch's per-key delta (summed quantity, last revenue, first
    promotion flag, with arrival positions) to ``deltas/batch_id=N``;
@@ -27,6 +27,7 @@ from tempora.functions.dates import bucket_start
 from tempora.operators import rollups as R
 from tempora.operators import tables as T
 from tempora.sources import events as ev
+from tempora.streaming.deliveries import latest_batch, merged, not_in
 
 GRAINS = ("day", "week", "month")
 
@@ -149,13 +150,13 @@ class IngestBatch:
         spark = batch.sparkSession
         st = self.state
         deliveries = ev.first_deliveries(batch)
-        seen = _read_or_none(spark, st.deliveries)
+        before = latest_batch(spark, st.deliveries, batch_id)
+        seen = None if before is None else spark.read.parquet(before)
         if seen is not None:
-            seen = seen.filter(F.col("batch_id") < F.lit(batch_id)).select(*ev.DELIVERY_KEY)
-            deliveries = deliveries.join(seen, list(ev.DELIVERY_KEY), "left_anti")
+            deliveries = not_in(deliveries, seen)
         parsed = ev.parse_events(deliveries).persist()
         try:
-            parsed.select(*ev.DELIVERY_KEY).write.mode("overwrite").parquet(f"{st.deliveries}/batch_id={batch_id}")
+            merged(parsed, seen).write.mode("overwrite").parquet(f"{st.deliveries}/batch_id={batch_id}")
             ev.rejected_events(parsed).write.mode("overwrite").parquet(f"{st.rejects}/batch_id={batch_id}")
             stamp = F.lit(self.stamp) if self.stamp else F.current_timestamp()
             deltas = T.event_deltas(ev.accepted_events(parsed), _arrival()).withColumn("stamp", stamp)
