@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,7 +110,7 @@ def family_of(language: str) -> str:
 
 
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on about ``sample`` labelled texts per language, chosen by a hash of the text.
+    """Fit on up to ``sample`` different labelled texts per language, those with the smallest hashes.
 
     ``docs`` has ``text`` and ``lang``; rows where either is null, or the text
     has no letter, are left out.  The sample bounds what the driver gathers
@@ -119,13 +119,12 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     spark = docs.sparkSession
     ship_package(spark)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return None
-    share = F.lit(0.0)
-    for language, n in counts.items():
-        share = F.when(F.col("lang") == language, min(1.0, sample / n)).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    smallest = Window.partitionBy("lang").orderBy("hash")
+    chosen = hashed.select("lang", "hash").distinct().withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= sample)
+    # Copies of a text are one; a language always has its texts in the sample, however few they are.
+    chosen = hashed.join(chosen.drop("_r"), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.first("text").alias("text"))
+    chosen = chosen.select("lang", "text")
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,8 +133,8 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["lang", "profile"])
 
     rows = chosen.mapInArrow(profiles, "lang string, profile binary").collect()
-    if {r.lang for r in rows} != set(counts):  # a tiny corpus: take every labelled text
-        rows = labelled.mapInArrow(profiles, "lang string, profile binary").limit(sample * len(counts)).collect()
+    if not rows:
+        return None
     rows.sort(key=lambda r: (r.lang, bytes(r.profile)))
     x = np.array([np.frombuffer(r.profile, np.float32) for r in rows])
     languages = np.array([r.lang for r in rows])

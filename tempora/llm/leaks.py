@@ -23,6 +23,7 @@ from tempora.llm.similar import word_hashes
 from tempora.session import ship_package
 from tempora.sources.tables import read_table
 
+MIN_WORDS = 5
 SIMILARITY = 0.8
 SLICE_BYTES = 16 << 20
 AREA_WORDS = 1 << 18
@@ -131,8 +132,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``.  An item is found if some
     passage has at least four fifths of its words, counting each changed,
-    missing or added word; letters' case does not matter.  Items without words
-    and null texts match nothing.  Items travel to the workers in slices of
+    missing or added word; letters' case does not matter.  Items of fewer than
+    ``MIN_WORDS`` words, which any text may hold by chance, and null texts match
+    nothing.  Items travel to the workers in slices of
     bounded size, one pass over the documents for each slice.
     """
     ship_package(docs.sparkSession)
@@ -148,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     hashed = [(i, word_hashes(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]))[0]) for i, t in items]
-    hashed = [(i, words) for i, words in hashed if len(words)]
+    hashed = [(i, words) for i, words in hashed if len(words) >= MIN_WORDS]
     if not hashed:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(hashed)

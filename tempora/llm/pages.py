@@ -22,11 +22,12 @@ from tempora.llm.frames import text_chunks, written
 from tempora.session import ship_package
 from tempora.sources.tables import read_table
 
-#: Comments, declarations, elements whose content is not text, and tags.
+#: Comments, declarations, elements whose content is not text, and tags.  A tag ends before the next one
+#: begins, so that pages full of unclosed tags are read in linear time.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
 CLASSES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -35,7 +36,7 @@ CONTAINERS = frozenset(
     "nav header footer aside form button menu dialog address fieldset".split()
 )
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr figcaption caption summary".split())
-LEFT_OUT = frozenset("nav footer aside form button menu dialog".split())
+LEFT_OUT = frozenset("nav footer aside button menu dialog".split())
 #: Words in a class, id or role that mark what surrounds an article.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|"
@@ -44,12 +45,21 @@ FURNITURE = re.compile(
     r"contentinfo|site-header|page-header)(?:$|[\s_-])",
     re.I,
 )
+#: What a class says about the page around it, as in "has-sidebar" or "post-with-comments".
+STATE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without|hide|show)[_-]\S*", re.I)
+
+KEPT, IN_FORM, OUT = range(3)
 
 
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """The page's text blocks outside its furniture: container path, text, characters in links."""
+    """The page's text blocks outside its furniture: container path, text, characters in links.
+
+    Forms are furniture, unless they hold most of the text: some sites put the
+    whole page into one.
+    """
     blocks: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it is left out
+    in_form: list[bool] = []
+    stack: list[tuple[str, str, int]] = []  # tag, step of the path, whether it is left out
     pieces: list[str] = []
     linked = in_link = at = 0
 
@@ -57,8 +67,10 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         if pieces:
             text = " ".join("".join(pieces).split())
-            if text and not (stack and stack[-1][2]):
+            state = stack[-1][2] if stack else KEPT
+            if text and state != OUT:
                 blocks.append((tuple(step for _, step, _ in stack), text, linked))
+                in_form.append(state == IN_FORM)
             pieces.clear()
         linked = 0
 
@@ -94,18 +106,20 @@ def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif not token[4].endswith("/"):
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in CLASSES.finditer(token[4])}
             classes = sorted(re.sub(r"\d+", "N", names.get("class", "")).lower().split())
-            inside = stack[-1][2] if stack else False
+            around = stack[-1][2] if stack else KEPT
             within_article = any(t == "article" for t, _, _ in stack)
             left_out = (
-                inside
-                or tag in LEFT_OUT
+                tag in LEFT_OUT
                 or (tag == "header" and not within_article)
-                or (tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(" ".join(names.values()))))
+                or (tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(STATE.sub(" ", " ".join(names.values())))))
             )
-            stack.append((tag, ".".join([tag, *classes]), left_out))
+            state = OUT if left_out else IN_FORM if tag == "form" else KEPT
+            stack.append((tag, ".".join([tag, *classes]), max(around, state)))
     say(html[at:])
     end_block()
-    return blocks
+    if sum(len(b[1]) * (1 if f else -1) for b, f in zip(blocks, in_form, strict=True)) > 0:
+        return blocks
+    return [b for b, f in zip(blocks, in_form, strict=True) if not f]
 
 
 def article_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:

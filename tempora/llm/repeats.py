@@ -296,7 +296,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``docs`` with the repeated strings cut out of ``text``; characters cut in two go whole."""
-    keyed = keyed_texts(docs)
+    keyed = keyed_texts(docs.select(F.struct("*").alias("row"), "text"))  # columns of ``docs`` may be named like ours
     readable = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     removed = remove_repeats(keyed.select("h", "n", "text"), min_bytes).select("h", "n", readable.alias("kept"))
-    return keyed.join(removed, ["h", "n"], "left").withColumn("text", F.coalesce("kept", "text")).select(*docs.columns)
+    text = F.coalesce("kept", "text").alias("text")
+    columns = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return keyed.join(removed, ["h", "n"], "left").select(*columns)

@@ -270,6 +270,7 @@ def first_of_similar(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> Dat
     chosen = first.select("first.doc_id", "first.h", "first.n").unionByName(
         keyed.join(found.where("component is null"), ["h", "n"]).select("doc_id", "h", "n")
     ).distinct()
-    whole = docs.withColumn("_h", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = whole["doc_id"].eqNullSafe(chosen["doc_id"]) & (whole["_h"] == chosen["h"])
-    return whole.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_h"]).select(*docs.columns)
+    # Columns of ``docs`` may be named like ours, so they travel as one.
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    same = whole["id"].eqNullSafe(chosen["doc_id"]) & (whole["hash"] == chosen["h"])
+    return whole.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

@@ -78,6 +78,25 @@ def test_copies_of_one_text_are_searched_once(spark, monkeypatch):
 def test_documents_keep_rows_and_columns_without_repeats(docs):
     out = without_repeats(docs, 100)
     assert out.columns == docs.columns and out.count() == docs.count()
+    assert {(r.lang, r.h) for r in out.collect()} == {("en", "clashes")}
+
+
+def test_user_columns_keep_their_values(spark, texts):
+    names = ["doc_id", "text", "h", "n", "_h", "row", "hash", "id", "kept"]
+    table = spark.createDataFrame([(i, t, *[f"{i}{c}" for c in names[2:]]) for i, t in enumerate(texts)], names)
+    for out in (without_repeats(table, 100), first_of_similar(table)):
+        assert out.columns == names
+        for r in out.collect():
+            assert list(r)[2:] == [f"{r.doc_id}{c}" for c in names[2:]]
+
+
+def test_a_language_of_copies_is_learned(spark):
+    # Made-up corpus: all German rows hold one text, which a sample by chance could miss.
+    english = [(f"the cat number {i} sat on the mat and looked at the dog", "en") for i in range(60)]
+    german = [("die katze sitzt auf der matte und sieht den hund an", "de")] * 40
+    model = language.fit_languages(spark.createDataFrame(english + german, "text string, lang string"), 5)
+    seen = spark.createDataFrame([(german[0][0],), ("the dog looked at the cat",)], "text string")
+    assert [r.lang_pred for r in language.identify_languages(seen, model).collect()] == ["de", "en"]
 
 
 def shingles(text: str | None, k: int) -> frozenset:
@@ -160,7 +179,7 @@ def test_changed_benchmark_items_are_found(spark):
     other = [f"v{i}" for i in range(90)]
     rows = [" ".join(other + item), " ".join(other[:9] + changed + other), " ".join(other), None, "", " ".join(item[:12])]
     docs = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(rows)], SCHEMA)
-    benchmark = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, ""), (None, "a b c")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, ""), (8, "yes"), (None, "a b c")], "item_id long, text string")
     got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in leaks.find_leaks(docs, benchmark).collect()}
     assert got == {0: [(5, 0)], 1: [(5, 2)], 2: [], 3: [], 4: [], 5: []}
     assert leaks.find_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
