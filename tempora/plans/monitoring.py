@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tempora.config import DriftConfig
 from tempora.functions.dates import utc_timestamp_lit
 from tempora.operators import drift
+from tempora.operators import drift_history as history
 from tempora.session import new_run_dir
 from tempora.sources.tables import append_new, read_table
 
@@ -110,3 +111,18 @@ def drift_check(
         F.col("drift_score") > F.lit(cfg.high_severity_score), F.lit("HIGH")
     ).otherwise(F.lit("MEDIUM")))
     return report.withColumn("alert_severity", severity)
+
+
+def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far recent sales had drifted from the months before, for every day of the history.
+
+    The daily summaries are kept in the run's folder; a check of a later day
+    needs only the summaries of its own window.
+    """
+    tables = new_run_dir(spark, "drift_history")
+    actuals = read_table(spark, data_dir, "actuals").select("date", *drift.NUMERIC_FEATURES)
+    first, last = actuals.agg(F.min("date"), F.max("date")).first()
+    history.daily_summaries(actuals).write.parquet(f"{tables}/days")
+    windows = history.window_summaries(spark.read.parquet(f"{tables}/days"), first, last)
+    windows.write.parquet(f"{tables}/windows")
+    return history.drift_history(spark.read.parquet(f"{tables}/windows"))

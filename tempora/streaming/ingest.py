@@ -7,7 +7,8 @@ Each micro-batch, inside ``foreachBatch``:
 2. parses and validates payloads; rejects go to the quarantine;
 3. writes the batch's per-key delta (summed quantity, last revenue, first
    promotion flag, with arrival positions) to ``deltas/batch_id=N``;
-4. rewrites the rollup partitions (one per bucket) touched by the batch.
+4. rewrites the rollup partitions touched by the batch, for which it reads
+   only the dates that their buckets hold.
 
 Every write of batch N goes to its own ``batch_id=N`` partition (or to the
 touched bucket partitions) with overwrite, so a batch replayed after a
@@ -19,8 +20,10 @@ fold to a new location.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import bucket_start
@@ -78,17 +81,21 @@ def current_deltas(spark: SparkSession, state: SalesIngestState, before_batch: i
 
 
 def current_actuals(
-    spark: SparkSession, state: SalesIngestState, upto_batch: int | None = None, since: Column | None = None
+    spark: SparkSession,
+    state: SalesIngestState,
+    upto_batch: int | None = None,
+    within: list[tuple[dt.date, dt.date]] | None = None,
 ) -> DataFrame:
     """Base actuals with all applied deltas folded in (the table of record).
 
-    ``since`` restricts both scans to dates on or after it (a pushed filter).
+    ``within`` restricts both scans to ranges of dates (a pushed filter).
     """
     base = spark.read.parquet(state.base_actuals_path)
     deltas = current_deltas(spark, state, upto_batch)
-    if since is not None:
-        base = base.filter(F.col("date") >= since)
-        deltas = deltas.filter(F.col("date") >= since) if deltas is not None else None
+    if within is not None:
+        dates = reduce(or_, [F.col("date").between(F.lit(first), F.lit(last)) for first, last in within])
+        base = base.filter(dates)
+        deltas = deltas.filter(dates) if deltas is not None else None
     if deltas is None:
         return base
     folded = T.fold_deltas(deltas)
@@ -110,21 +117,30 @@ def _partitioned(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("part", F.trunc("bucket", "month"))
 
 
+def _spans(parts: list[Row]) -> list[tuple[dt.date, dt.date]]:
+    """The dates that the buckets starting in the months ``parts`` can hold, as few ranges."""
+    spans: list[tuple[dt.date, dt.date]] = []
+    for month, days in sorted((row["part"], R.GRAIN_DAYS[row["grain"]]) for row in parts):
+        end = (month + dt.timedelta(days=31)).replace(day=1) + dt.timedelta(days=days - 2)
+        if spans and month <= spans[-1][1] + dt.timedelta(days=1):
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end))
+        else:
+            spans.append((month, end))
+    return spans
+
+
 def refresh_rollups(spark: SparkSession, state: SalesIngestState, batch_deltas: DataFrame, batch_id: int) -> None:
     """Rewrite, per grain, only the storage partitions holding buckets the batch touched.
 
     Touched partitions are one per month of bucket starts, so their list is
     bounded by the time span and is broadcast for the semi-join.
     """
-    # Only buckets starting in touched months are rebuilt, so only dates from
-    # the earliest of those months onward can matter, over all grains: a long
-    # bucket may start months before the dates in it.  The range is pushed to
-    # the base table and delta scans.
-    first = batch_deltas.agg(F.min(F.least(*[_part(F.col("date"), grain) for grain in GRAINS]))).first()[0]
-    if first is None:
+    # One row for each grain and month of bucket starts: bounded by the calendar.
+    parts = [batch_deltas.select(F.lit(grain).alias("grain"), _part(F.col("date"), grain).alias("part")) for grain in GRAINS]
+    touched_parts = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct().collect()
+    if not touched_parts:
         return
-    floor = F.lit(first)
-    actuals = current_actuals(spark, state, batch_id, since=floor).persist()
+    actuals = current_actuals(spark, state, batch_id, within=_spans(touched_parts)).persist()
     try:
         for grain in GRAINS:
             touched = batch_deltas.select(_part(F.col("date"), grain).alias("_p")).distinct()
@@ -160,7 +176,8 @@ class IngestBatch:
             ev.rejected_events(parsed).write.mode("overwrite").parquet(f"{st.rejects}/batch_id={batch_id}")
             stamp = F.lit(self.stamp) if self.stamp else F.current_timestamp()
             deltas = T.event_deltas(ev.accepted_events(parsed), _arrival()).withColumn("stamp", stamp)
-            deltas.write.mode("overwrite").parquet(f"{st.deltas}/batch_id={batch_id}")
+            # Sorted, so that the files' date statistics let later batches pass over them.
+            deltas.sort("date").write.mode("overwrite").parquet(f"{st.deltas}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
         if self.with_rollups:

@@ -1,22 +1,26 @@
 """Streaming grid-load monitors: hourly system totals and per-region peaks.
 
-Readings may arrive late and revised readings enter the mean of their
-region and hour, so the monitors keep the valid raw readings (one
-``batch_id`` partition per micro-batch) and, per batch, recompute only what
-the batch touched: the days of its hours for the totals, its regions for
-the peaks.  Both outputs are partitioned tables rewritten with dynamic
-partition overwrite, so a replayed batch rewrites the same partitions.
+A late or revised reading enters the mean of its region and hour, however old,
+so the valid raw readings are kept, by the month of their hour.  A batch reads
+and rebuilds only the months that its readings fall in; its cost follows from
+the batch, not from the length of the history.  A region's latest load and peak
+come from one summary row a month.  Every output is a partition that a replayed
+batch writes again with the same content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.operators import load as ops
 from tempora.sources.load import parse_readings
 from tempora.streaming.sources import run_available
 
+READINGS = "timestamp timestamp_ntz, region string, demand_mw double, month int"
+TOTALS = "timestamp timestamp_ntz, total_mw double, peak_region string, peak_mw double, month int"
+PEAKS = "region string, latest_ts timestamp_ntz, latest_mw double, peak_mw double, month int"
+
 
 class LoadMonitorState:
     def __init__(self, root: str):
@@ -34,6 +38,10 @@ class LoadMonitorState:
     def peaks(self) -> str:
         return f"{self.root}/peaks"
 
+    @property
+    def peak_updates(self) -> str:
+        return f"{self.root}/peak-updates"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoint-{name}"
 
@@ -45,51 +53,61 @@ def _normalized(rows: DataFrame) -> DataFrame:
     )
 
 
-def region_peaks(load: DataFrame) -> DataFrame:
-    """Per region: latest timestamp, its load and the all-time peak."""
-    return load.groupBy("region").agg(
+def region_peaks(load: DataFrame, *keys: str) -> DataFrame:
+    """Per region (and ``keys``): latest timestamp, its load and the peak."""
+    return load.groupBy("region", *keys).agg(
         F.max("timestamp").alias("latest_ts"),
         F.max_by("demand_mw", "timestamp").alias("latest_mw"),
         F.max("demand_mw").alias("peak_mw"),
     )
 
 
+def _current_peaks(monthly: DataFrame) -> DataFrame:
+    """``region_peaks`` of the whole history from those of its months."""
+    return monthly.groupBy("region").agg(
+        F.max("latest_ts").alias("latest_ts"),
+        F.max_by("latest_mw", "latest_ts").alias("latest_mw"),
+        F.max("peak_mw").alias("peak_mw"),
+    )
+
+
+def _month(timestamp: str) -> Column:
+    return (F.year(timestamp) * 100 + F.month(timestamp)).alias("month")
+
+
 class LoadBatch:
     """``foreachBatch`` function keeping totals and/or peaks current."""
 
     def __init__(self, state: LoadMonitorState, totals: bool = True, peaks: bool = True):
         self.state, self.totals, self.peaks = state, totals, peaks
 
+    def touched(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """All readings up to a batch, of the months in which that batch has readings."""
+        st = self.state
+        mine = spark.read.schema(READINGS).parquet(f"{st.readings}/batch_id={batch_id}")
+        # A number for each calendar month: a bounded list, which selects the folders to read.
+        months = [row[0] for row in mine.select("month").distinct().collect()]
+        stored = spark.read.schema(f"{READINGS}, batch_id int").parquet(st.readings)
+        return stored.where((F.col("batch_id") <= batch_id) & F.col("month").isin(months)).drop("batch_id")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         st = self.state
-        valid = parse_readings(batch)
-        # Sorted files give tight timestamp statistics for the range reads below.
-        valid.sortWithinPartitions("region", "timestamp").write.mode("overwrite").parquet(
+        valid = parse_readings(batch).withColumn("month", _month("timestamp"))
+        valid.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
             f"{st.readings}/batch_id={batch_id}"
         )
-        mine = spark.read.parquet(f"{st.readings}/batch_id={batch_id}")
-        everything = spark.read.parquet(st.readings).filter(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
-        dyn = {"partitionOverwriteMode": "dynamic"}
+        rows = self.touched(spark, batch_id)
+        by_month = {"partitionOverwriteMode": "dynamic"}
+        load = _normalized(rows).withColumn("month", _month("timestamp"))
         if self.totals:
-            span = mine.agg(F.min("timestamp"), F.max("timestamp")).first()
-            if span[0] is None:
-                return
-            days = mine.select(F.to_date("timestamp").alias("day")).distinct()
-            # A range on the raw column is pushed to the scan; the semi-join then
-            # keeps exactly the touched days (their list is bounded by the span).
-            lo = F.to_timestamp_ntz(F.lit(span[0].date().isoformat()))
-            hi = F.to_timestamp_ntz(F.lit(span[1].date().isoformat())) + F.expr("INTERVAL 1 DAY")
-            ranged = everything.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-            rows = ranged.withColumn("day", F.to_date("timestamp")).join(F.broadcast(days), "day", "left_semi")
-            totals = ops.load_totals(_normalized(rows.drop("day"))).withColumn("day", F.to_date("timestamp"))
-            totals.write.mode("overwrite").options(**dyn).partitionBy("day").parquet(st.totals)
+            totals = ops.load_totals(load).withColumn("month", _month("timestamp"))
+            totals.write.mode("overwrite").options(**by_month).partitionBy("month").parquet(st.totals)
         if self.peaks:
-            # One value per grid area: a bounded list, pushed to the scan as IN.
-            regions = [r[0] for r in mine.select("region").distinct().collect()]
-            rows = everything.filter(F.col("region").isin(regions))
-            peaks = region_peaks(_normalized(rows)).withColumn("part", F.col("region"))
-            peaks.write.mode("overwrite").options(**dyn).partitionBy("part").parquet(st.peaks)
+            region_peaks(load, "month").write.mode("overwrite").options(**by_month).partitionBy("month").parquet(st.peaks)
+            mine = spark.read.schema(READINGS).parquet(f"{st.readings}/batch_id={batch_id}")
+            updated = peaks_table(spark, st).join(mine.select("region").distinct(), "region", "left_semi")
+            updated.write.mode("overwrite").parquet(f"{st.peak_updates}/batch_id={batch_id}")
 
 
 def monitor_load_stream(
@@ -100,8 +118,9 @@ def monitor_load_stream(
 
 
 def totals_table(spark: SparkSession, state: LoadMonitorState) -> DataFrame:
-    return spark.read.parquet(state.totals).select("timestamp", "total_mw", "peak_region", "peak_mw")
+    return spark.read.schema(TOTALS).parquet(state.totals).drop("month")
 
 
 def peaks_table(spark: SparkSession, state: LoadMonitorState) -> DataFrame:
-    return spark.read.parquet(state.peaks).select("region", "latest_ts", "latest_mw", "peak_mw")
+    """Each region's latest reading and all-time peak; one row a month and region is read."""
+    return _current_peaks(spark.read.schema(PEAKS).parquet(state.peaks))
