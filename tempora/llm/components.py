@@ -2,8 +2,8 @@
 
 Alternates two rewrites of the edges until nothing changes: every node hands
 its smallest neighbour to its larger neighbours, then to its smaller ones.
-Both are an aggregate and an equi-join, so a node with very many neighbours
-is pre-aggregated and its join partition can be split.  The number of rounds
+Both are an aggregate and an equi-join.  The aggregate is written first: Spark
+then splits the join partition of a node with very many neighbours.  The number of rounds
 grows with the logarithm of the longest path.
 """
 
@@ -21,13 +21,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     around = _both_ways(edges)
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = written(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "neighbours")
     return around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    least = written(down.groupBy("a").agg(F.min("b").alias("m")), "neighbours")
     linked = down.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return linked.unionByName(least.select("a", F.col("m").alias("b")))
 
@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = written(edges.where("a != b").select("a", "b").distinct(), "components")
     before = None
     while True:
-        current = written(_small_star(_large_star(current).where("a != b")).where("a != b").distinct(), "components")
+        larger = written(_large_star(current).where("a != b"), "components")
+        current = written(_small_star(larger).where("a != b").distinct(), "components")
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -2,7 +2,8 @@
 
 Words that occur once in both the text and the notice anchor the alignment;
 their longest increasing subsequence is kept and the gaps between anchors are
-aligned the same way.  A notice is present if most of its words are aligned.
+aligned the same way.  A notice is present if most of its words are aligned,
+those that tell licences apart, such as names and versions, among them.
 """
 
 from __future__ import annotations
@@ -20,28 +21,99 @@ from tempora.session import ship_package
 from tempora.sources.tables import read_table
 
 COVERAGE = 0.85
+#: Words that may stand between those of a short notice, as in "under the terms of the".
+SLACK = 4
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
-#: Notices by SPDX identifier, as their publishers word them.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+#: Licence names by SPDX identifier, as notices give them after "under".
+NAMES = {
+    "Apache-1.1": ("Apache License, Version 1.1", "Apache Software License, Version 1.1"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "EPL-1.0": ("Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License, Version 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    "ISC": ("ISC License",),
+    "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+}
+#: The GNU licences: short name, long name, versions.
+GNU = (
+    ("GPL", "General Public License", ("2.0", "3.0")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+)
+#: The Creative Commons licences: short and long name.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+#: Opening words of licences that are usually given in full.
+GRANTS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
     "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
     "conditions:",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met:",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + " Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 #: Every notice has one of these words.
-MARKERS = ("license", "licensed", "permission", "redistribution")
+MARKERS = ("license", "licensed", "permission", "redistribution", "unencumbered", "spdx-license-identifier", "under")
+#: Words besides those with digits that a notice must share with the text, and that make it another licence if added.
+TELLING = frozenset(
+    "apache mit isc bsd simplified new modified mozilla eclipse boost gnu gpl lgpl agpl lesser library affero cc "
+    "attribution neither unencumbered".split()
+) | {name.lower() for pair in CREATIVE_COMMONS.items() for name in pair}
+OTHER = frozenset("lesser library affero".split())
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """SPDX identifier and wording of all notices that are looked for."""
+    names = {name: list(given) for name, given in NAMES.items()}
+    tags = {name: [name] for name in [*NAMES, *GRANTS]}
+    for short, long, versions in GNU:
+        for version in versions:
+            number = version.removesuffix(".0")
+            name = f"{short}-{version}"
+            names[name] = [f"GNU {long}, version {number}", f"GNU {long} v{number}", f"{short}v{number}", name]
+            names[name] += [f"GNU {short} version {number}", f"GNU {long} v{version}", f"GNU {long} version {version}"]
+            tags[name] = [name, f"{name}-only", f"{name}-or-later"]
+    for short, long in CREATIVE_COMMONS.items():
+        for version in ("3.0", "4.0"):
+            name = f"CC-{short}-{version}"
+            names[name] = [f"CC {short} {version}", name, f"Creative Commons {long} {version}"]
+            tags[name] = [name]
+    return (
+        [(name, f"under {wording}") for name, given in names.items() for wording in dict.fromkeys(given)]
+        + [(name, f"SPDX-License-Identifier: {tag}") for name, given in tags.items() for tag in given]
+        + list(GRANTS.items())
+    )
 
 
 def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return ["license" if word == "licence" else word for word in WORD.findall(text.lower())]
+
+
+def telling(word: str) -> bool:
+    return word in TELLING or any(c.isdigit() for c in word)
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -83,34 +155,51 @@ def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
-def notices_in(text: str, notices: dict[str, list[str]]) -> list[tuple[str, float, int]]:
-    """Notice, coverage and first word of the best alignment of each notice present."""
+def notices_in(text: str, notices: list[tuple[str, list[str]]]) -> list[tuple[str, float, int]]:
+    """Licence, coverage and first word of the notices present; not those whose words another covers."""
     words = words_of(text)
-    marks = [i for i, word in enumerate(words) if word in MARKERS]
+    present = set(words)
+    marks: dict[str, list[int]] = {}
+    for i, word in enumerate(words):
+        if word in MARKERS:
+            marks.setdefault(word, []).append(i)
     found = []
-    for name, notice in notices.items():
-        slack = len(notice) // 5 + 1
-        starts = {i - j - slack for i in marks for j, word in enumerate(notice) if word == words[i]}
-        best = (0.0, 0)
-        for start in sorted(starts):
+    for name, notice in notices:
+        needed = {word for word in notice if telling(word)}
+        if not needed <= present:
+            continue
+        slack = max(SLACK, len(notice) // 5 + 1)
+        # The rarest marker that the notice and the text share leads to every place worth aligning.
+        marker = min((w for w in notice if w in MARKERS), key=lambda w: len(marks.get(w, ())))
+        for start in [i - notice.index(marker) - slack for i in marks.get(marker, ())]:
             low = max(0, start)
             pairs = align(words[low : start + len(notice) + 2 * slack], notice)
-            if pairs:
-                best = max(best, (len(pairs) / len(notice), -(low + pairs[0][0])))
-        if best[0] >= COVERAGE:
-            found.append((name, best[0], -best[1]))
-    return found
-
-
-def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
-    """Columns ``doc_id``, ``license``, ``coverage`` and ``first_word``, a row for each notice in a text.
-
-    Each of ``notices`` needs a word of ``MARKERS``.  Texts without such a
-    word, null texts among them, have no row.
+            if len(pairs) < COVERAGE * len(notice) or not needed <= {notice[j] for _, j in pairs}:
+                continue
+            aligned = frozenset(low + i for i, _ in pairs)
+            if OTHER.intersection(words[min(aligned) : max(aligned) + 1]) <= needed:
+                found.append((len(pairs), len(pairs) / len(notice), -min(aligned), name, aligned))
+    best: dict[str, tuple[str, float, int]] = {}
+    covered: list[frozenset[int]] = []
+    for _, coverage, first, name, aligned in sorted(found, key=lambda f: f[:4], reverse=True):
+        if name not in best and not any(aligned < other for other in covered):
+            best[name] = (name, coverage, -first)
+            covered.append(aligned)
+    return list(best.values())
+
+
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Columns ``doc_id``, ``license``, ``coverage`` and ``first_word``, a row for each licence noted in a text.
+
+    ``notices`` are pairs of a licence and a wording, which needs a word of
+    ``MARKERS``; by default ``known_notices``.  Texts without a notice, null
+    and empty ones among them, have no row.
     """
     ship_package(docs.sparkSession)
-    known = {name: words_of(text) for name, text in (notices or NOTICES).items()}
-    marked = docs.select("doc_id", "text").where(F.col("text").rlike("(?i)" + "|".join(MARKERS)))
+    known = [(name, words_of(text)) for name, text in notices or known_notices()]
+    # A text without such a word cannot hold the notice.
+    asked = {next((w for w in notice if telling(w)), next(w for w in notice if w in MARKERS)) for _, notice in known}
+    marked = docs.select("doc_id", "text").where(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, sorted(asked)))})\b"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -138,7 +138,14 @@ def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
                 weight = np.zeros(len(h), np.int32)
                 weight[first] = np.minimum(count, 2)
                 anchor = np.where(weight > 0, found["anchor"], h)
-                columns = (h, n, found["start"], found["span"], anchor, found["cover"], weight)
+                # Copies side by side are one mark, or a text of one letter would have a mark for every byte.
+                start, span = found["start"], found["span"]
+                apart = np.ones(len(h), bool)
+                apart[1:] = (weight[1:] > 0) | (weight[:-1] > 0) | (found["row"][1:] != found["row"][:-1])
+                apart[1:] |= start[1:] != start[:-1] + span[:-1]
+                begin = np.flatnonzero(apart)
+                span = np.add.reduceat(span, begin) if len(begin) else span
+                columns = (h[begin], n[begin], start[begin], span, anchor[begin], found["cover"][begin], weight[begin])
                 types = (pa.int64(), *[pa.int32()] * 3, pa.int64(), pa.int64(), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c.astype(t.to_pandas_dtype()), t) for c, t in zip(columns, types, strict=True)],

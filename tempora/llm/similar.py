@@ -234,7 +234,7 @@ def similar_components(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> D
                 tokens = pa.array([t.tobytes() for t in shingle_sets(data, offsets, k)], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], [*part.schema.names[:-1], "tokens"])
 
-    full = docs.join(members, ["h", "n"]).dropDuplicates(["h", "n"])
+    full = docs.select("h", "n", "text").dropDuplicates(["h", "n"]).join(members, ["h", "n"])
     full = full.select("set_id", "size", "counts", "root", "text").mapInArrow(
         tokenize, "set_id long, size long, counts binary, root long, tokens binary"
     )

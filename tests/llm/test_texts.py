@@ -190,7 +190,7 @@ def test_notices_with_small_changes_are_found(spark):
             "Licensed under the Apache License, Version 2.0. Licensed under the Apache License, Version 2.0."]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
-    assert got == [(0, "MIT"), (4, "Apache-2.0")]
+    assert got == [(0, "MIT"), (1, "MIT"), (4, "Apache-2.0")]
     assert licenses.increasing([(0, 3), (1, 1), (2, 2), (3, 9), (4, 4)]) == [(1, 1), (2, 2), (4, 4)]
 
 
@@ -215,3 +215,8 @@ def test_token_ids_equal_the_tokenizers_library(docs, texts):
         assert encoded[i] == ids and digests[i].n_tokens == len(ids)
         decoded = known.decode(ids, skip_special_tokens=False)
         assert digests[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def test_a_text_of_one_letter_has_few_marks(spark):
+    rows = spark.createDataFrame([(1, 100_000, 1, "x" * 100_000)], "h long, n int, times int, text string")
+    assert repeats._stretches(rows, 200).count() <= 3
