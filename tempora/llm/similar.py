@@ -255,6 +255,7 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     found = written(similar_components(docs.select("h", "n", "text"), k=3, threshold=0.9), "similar-texts")
     named = written(docs.select("doc_id", "h", "n").join(found, ["h", "n"]), "similar-documents")
     first = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
+    first = written(first, "first-documents")  # lets Spark split the join of a large component
     return named.join(first, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
     )
