@@ -31,7 +31,9 @@ def parse_iso_instant(text: Column) -> Column:
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mmXXX")),
         F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mmXXX")),
     )
     bare = F.when(
         t.rlike(r"^\d{4}-\d{2}-\d{2}$"),
