@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tempora.sources.tables import table_path
+
 
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -15,10 +17,11 @@ def table_stream(
     micro-batches; the checkpoint of the consuming query records which files
     were processed.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # As a pattern (of one name), the path may be a single file; a plain path must be a folder.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def run_available(query_builder, checkpoint: str) -> None:
