@@ -26,3 +26,9 @@ def test_readings_in_a_folder_enter_the_totals(spark, tmp_path):
     _land_readings(spark, tmp_path)
     totals = streams.stream_load_totals(spark, str(tmp_path)).orderBy("timestamp").collect()
     assert [(r["total_mw"], r["peak_region"], r["peak_mw"]) for r in totals] == [(120.0, "B", 70.0), (40.0, "A", 40.0)]
+
+
+def test_readings_in_a_folder_enter_the_peaks(spark, tmp_path):
+    _land_readings(spark, tmp_path)
+    peaks = streams.stream_load_peaks(spark, str(tmp_path)).orderBy("region").collect()
+    assert [(r["region"], r["latest_mw"], r["peak_mw"]) for r in peaks] == [("A", 40.0, 50.0), ("B", 70.0, 70.0)]
