@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
-from tempora.sources.sales import load_sales_history
+from tempora.sources.sales import load_sales_history, read_sales_file
 
 NAMES = "sale_date,product_id,store_id,quantity_sold,revenue,is_promotion,temperature,precipitation,humidity,wind_speed"
 
@@ -29,3 +29,13 @@ def test_a_missing_file_or_header_is_an_error(spark, tmp_path):
     (tmp_path / "headless.csv").write_text("2024-01-01,1,2,0.1,5.25,true,,,40,1\n")
     with pytest.raises(Exception, match="no header line"):
         load_sales_history(spark, str(tmp_path / "headless.csv"))[0].collect()
+
+
+def test_records_are_read_wide_only_for_a_wide_header(spark, tmp_path):
+    row = "2024-01-01,1,2,3,4,true,5,6,7,8"
+    (tmp_path / "a.csv").write_text(f"{NAMES}\n{row}\n")
+    narrow = read_sales_file(spark, str(tmp_path))
+    assert "c200" not in narrow._jdf.queryExecution().toString()
+    (tmp_path / "b.csv").write_text(f"{'other,' * 200}{NAMES}\n{',' * 200}{row}\n")
+    assert read_sales_file(spark, str(tmp_path)).distinct().count() == 1
+    assert read_sales_file(spark, str(tmp_path)).count() == 2
